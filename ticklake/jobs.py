@@ -23,6 +23,7 @@ from ticklake.operators import features as FT
 from ticklake.operators import feeds, history, lookups, signals, summary, upsert
 from ticklake.plans import ingest
 from ticklake.plans import model as M
+from ticklake.plans import training
 from ticklake.session import shared_root, work_dir
 from ticklake.sources import tables, topic
 
@@ -331,13 +332,7 @@ def _registry(spark: SparkSession, tables_dir: str) -> M.ModelRegistry:
 
 def _train(spark: SparkSession, tables_dir: str):
     """Fit, report validation metrics and save a new version; None below the gate."""
-    gate = history.training_gate(_stored(spark, tables_dir), M.MIN_TRAINING_ROWS).first()
-    if not gate["can_train"]:
-        return None
-    rows = M.random_split(feature_table(spark, tables_dir)).persist()
-    fitted = M.fit(rows.filter(F.col("split") == "train"))
-    version = _registry(spark, tables_dir).save(fitted)
-    return rows, fitted, version
+    return training.train_and_publish(_stored(spark, tables_dir), _registry(spark, tables_dir))
 
 
 def train_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -345,8 +340,7 @@ def train_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     trained = _train(spark, tables_dir)
     if trained is None:
         return spark.createDataFrame([], "trade_id string, split string, label double, prediction double")
-    rows, fitted, _ = trained
-    return fitted.transform(rows).select("trade_id", "split", "label", "prediction")
+    return trained.model.transform(trained.rows).select("trade_id", "split", "label", "prediction")
 
 
 def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -354,7 +348,7 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     trained = _train(spark, tables_dir)
     if trained is None:
         return spark.createDataFrame([], "trade_id string, version string, prediction_saved double, prediction_loaded double")
-    rows, fitted, _ = trained
+    rows, fitted = trained.rows, trained.model
     version, loaded = _registry(spark, tables_dir).load_newest(fallback=fitted)
     saved = fitted.transform(rows).select("trade_id", F.col("prediction").alias("prediction_saved"))
     again = loaded.transform(rows).select("trade_id", F.col("prediction").alias("prediction_loaded"))
@@ -370,7 +364,7 @@ def _newest_model(spark: SparkSession, tables_dir: str):
         trained = _train(spark, tables_dir)
         if trained is None:
             return None
-        version, loaded = registry.load_newest(fallback=trained[1])
+        version, loaded = registry.load_newest(fallback=trained.model)
     return loaded
 
 
@@ -426,3 +420,114 @@ def upsert_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keyed-topic messages the upsert skips, with the reason."""
     return upsert.upsert_rejects(tables.keyed_messages(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- streams
+#
+# Stream jobs read the landed table files of ``tables_dir`` as a file stream,
+# run to the end of the available input (``availableNow``) with checkpointed
+# progress, and return what the stream wrote.  In production the same start
+# functions run with a 30-second processing-time trigger, or on Kafka.
+
+def _run(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def _topic_stream(spark: SparkSession, tables_dir: str):
+    from ticklake.streaming import common as C
+
+    return C.topic_stream(spark, tables_dir, "market_events.parquet")
+
+
+def read_event_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The topic as a stream from the earliest record; one row per distinct record."""
+    from ticklake.streaming import ingest as SI
+
+    root = work_dir(spark, "event-records")
+    _run(SI.start_record_log(_topic_stream(spark, tables_dir), f"{root}/records", f"{root}/_checkpoint", available_now=True))
+    return SI.read_records(spark, f"{root}/records")
+
+
+def _streamed_ingest(spark: SparkSession, tables_dir: str) -> str:
+    from ticklake.streaming import ingest as SI
+
+    root = work_dir(spark, "stream-ingest")
+    _run(SI.start_ingest(_topic_stream(spark, tables_dir), root, available_now=True))
+    return root
+
+
+def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Continuous topic ingest into the trade table; the table after the stream."""
+    from ticklake.streaming import ingest as SI
+
+    return SI.read_trades(spark, _streamed_ingest(spark, tables_dir))
+
+
+def stream_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-symbol daily statistics maintained over the event stream."""
+    from ticklake.streaming import ingest as SI
+
+    return SI.read_summary(spark, _streamed_ingest(spark, tables_dir))
+
+
+def stream_publish_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frames normalised as they arrive and published as keyed topic records."""
+    from ticklake.streaming import common as C
+    from ticklake.streaming import ingest as SI
+
+    root = work_dir(spark, "publish")
+    frames = C.file_stream(spark, tables_dir, schemas.FRAME, "exchange_frames.parquet")
+    _run(SI.start_publish(frames, root, available_now=True))
+    return SI.read_published(spark, root)
+
+
+def stream_upsert_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The keyed upsert run as a stream; the newest record per id at the end."""
+    from ticklake.streaming import upserts as SU
+
+    root = work_dir(spark, "upsert")
+    _run(SU.start_upsert(SU.keyed_stream(spark, tables_dir, "keyed_messages.parquet"), root, available_now=True))
+    return SU.read_upserts(spark, root)
+
+
+def stream_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scoring-side window features of the live topic, carrying each symbol's last 10 rows."""
+    from ticklake.streaming import scoring as SS
+
+    root = work_dir(spark, "stream-features")
+    _run(SS.start_features(_topic_stream(spark, tables_dir), root, carry=True, available_now=True))
+    return SS.read_features(spark, root)
+
+
+def _stream_scores(spark: SparkSession, tables_dir: str, carry: bool) -> DataFrame:
+    from ticklake.streaming import scoring as SS
+
+    if _newest_model(spark, tables_dir) is None:
+        return spark.createDataFrame([], schemas.PREDICTION)
+    root = work_dir(spark, "stream-score")
+    _run(SS.start_scoring(_topic_stream(spark, tables_dir), root, _registry(spark, tables_dir), carry=carry, available_now=True))
+    return SS.read_predictions(spark, root)
+
+
+def stream_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live scoring with the newest model, carrying recent rows across batches."""
+    return _stream_scores(spark, tables_dir, carry=True)
+
+
+def score_per_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live scoring with windows restarted in every micro-batch."""
+    return _stream_scores(spark, tables_dir, carry=False)
+
+
+def retrain_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One round of the periodic refit: a new version and its validation metrics."""
+    import threading
+
+    registry = _registry(spark, tables_dir)
+    published = training.retrain_loop(spark, lambda: _stored(spark, tables_dir), registry, threading.Event(), rounds=1)
+    if not published:
+        return spark.createDataFrame([], "version string, n bigint, rmse double, mae double, r2 double")
+    version, metrics = published[-1]
+    return metrics.select(F.lit(version).alias("version"), "*")

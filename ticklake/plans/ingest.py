@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ticklake import schemas
 from ticklake.operators import enrich as E
@@ -115,13 +116,15 @@ def write_trade_table(trades: DataFrame, path: str) -> None:
 def read_trade_table(spark: SparkSession, path: str) -> DataFrame:
     """The trade table; a missing table reads as empty with the trade schema.
 
-    Partition columns are read back with their declared types, and any extra
-    folder level (such as a stream's batch folders) is dropped.
+    The declared schema fixes the types of the folder-level columns
+    (trade_date, symbol, and a stream's batch_id) instead of guessing them
+    from folder names.
     """
     if not tables.path_exists(spark, path):
         return spark.createDataFrame([], schemas.TRADE)
-    df = spark.read.option("basePath", path).parquet(path)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.TRADE.fields])
+    declared = T.StructType(schemas.TRADE.fields + [T.StructField("batch_id", T.LongType())])
+    df = spark.read.schema(declared).option("basePath", path).parquet(path)
+    return df.select(*schemas.TRADE_COLUMNS)
 
 
 def write_trades(spark: SparkSession, raw: DataFrame, table_path: str, rejects_path: str) -> DataFrame:
