@@ -446,8 +446,8 @@ def read_event_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ticklake.streaming import ingest as SI
 
     root = work_dir(spark, "event-records")
-    _run(SI.start_record_log(_topic_stream(spark, tables_dir), f"{root}/records", f"{root}/_checkpoint", available_now=True))
-    return SI.read_records(spark, f"{root}/records")
+    _run(SI.start_record_log(_topic_stream(spark, tables_dir), root, available_now=True))
+    return SI.read_records(spark, root)
 
 
 def _streamed_ingest(spark: SparkSession, tables_dir: str) -> str:
