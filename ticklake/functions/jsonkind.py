@@ -46,6 +46,20 @@ def finite(x: Column) -> Column:
     return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
 
 
+def number_parts(v: Column) -> tuple[Column, Column, Column]:
+    """(kind, text, double) of a variant, to stage :func:`number_from` in a later projection."""
+    return kind(v), F.try_variant_get(v, "$", "string"), F.try_variant_get(v, "$", "double")
+
+
+def number_from(k: Column, text: Column, as_double: Column) -> Column:
+    """:func:`number` from the parts given by :func:`number_parts`."""
+    value = (
+        F.when(is_number_kind(k), as_double)
+        .when((k == "STRING") & text.rlike(DECIMAL_TEXT), text.try_cast("double"))
+    )
+    return finite(value)
+
+
 def number(v: Column) -> Column:
     """A JSON number, or text of a decimal number, as a finite double.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ticklake.functions import numeric as N
 from ticklake.functions import timefmt as TF
+from ticklake.operators.staging import fence
 
 
 def with_event_time(events: DataFrame, text_col: str = "timestamp") -> DataFrame:
@@ -60,13 +61,13 @@ def enrich(events: DataFrame, position: Sequence[str]) -> DataFrame:
     Rows whose time does not parse keep a NULL event_time; callers split them
     off as rejects.
     """
-    out = with_notional(with_event_time(events))
+    out = with_notional(fence(with_event_time(events)))
     out = out.withColumn("trade_date", trade_day(F.col("event_time")))
     out = out.withColumn("trade_partition", storage_key(F.col("symbol"), F.col("trade_date")))
-    return out.withColumn(
+    return fence(out.withColumn(
         "trade_id",
         F.when(
             F.col("event_time").isNotNull(),
             trade_id(F.col("event_time"), F.col("exchange"), position_token(position)),
         ),
-    )
+    ))

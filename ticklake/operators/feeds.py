@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.functions import jsonkind as J
+from ticklake.operators.staging import fence
 
 
 @dataclass(frozen=True)
@@ -126,55 +127,77 @@ def frame_units(frames: DataFrame) -> DataFrame:
     side, price, quantity, timestamp, reason``.  ``reason`` is NULL for an
     event, else ``invalid_json``, ``missing_symbol``, ``missing_side``,
     ``missing_field`` or ``bad_number`` (the first that applies).
+
+    The work is staged in projections so that each JSON lookup runs once per
+    unit: the venue-specific lookups, then the number checks on their
+    results, then the reason.
     """
     parsed = frames.select("frame_id", "venue", F.try_parse_json("payload").alias("j"))
     units = parsed.select("frame_id", "venue", F.explode(_units(F.col("venue"))).alias("u")).select(
         "frame_id", "venue", "u.*"
     )
     elem, parent = F.col("elem"), F.col("parent")
+    venue = F.col("venue")
+    symbol = _by_venue(lambda r: J.field(parent if r.venue == "okx" else elem, r.symbol, "string"))
+    looked_up = units.select(
+        "frame_id",
+        "venue",
+        "outer_pos",
+        "inner_pos",
+        "flaw",
+        parent.isNull().alias("_no_parent"),
+        _by_venue(lambda r: F.lit(r.kind)).alias("kind"),
+        _by_venue(lambda r: F.lit(r.label)).alias("label"),
+        F.when(venue == "kraken", F.translate(symbol, "/", "-")).otherwise(symbol).alias("symbol"),
+        _by_venue(lambda r: J.field(elem, r.side, "string")).alias("_side"),
+        _by_venue(lambda r: J.field(elem, r.price)).alias("_price_v"),
+        _by_venue(lambda r: J.field(elem, r.quantity)).alias("_qty_v"),
+        _by_venue(lambda r: J.field(elem, r.timestamp, "string")).alias("timestamp"),
+    )
+    parts = []
+    for name in ("price", "qty"):
+        k, text, dbl = J.number_parts(F.col(f"_{name}_v"))
+        parts += [F.col(f"_{name}_v").isNull().alias(f"_{name}_missing"), k.alias(f"_{name}_k"),
+                  text.alias(f"_{name}_t"), dbl.alias(f"_{name}_d")]
+    typed = looked_up.select(*[c for c in looked_up.columns if c not in ("_price_v", "_qty_v")], *parts)
+    typed = typed.select(
+        *[c for c in typed.columns if not c.endswith(("_k", "_t", "_d"))],
+        J.number_from(F.col("_price_k"), F.col("_price_t"), F.col("_price_d")).alias("_price_n"),
+        J.number_from(F.col("_qty_k"), F.col("_qty_t"), F.col("_qty_d")).alias("_qty_n"),
+    )
+    zero_default = venue.isin(*[r.venue for r in VENUES if r.zero_when_missing])
+    side_required = venue.isin(*[r.venue for r in VENUES if r.side_required])
+    upper_side = venue.isin(*[r.venue for r in VENUES if r.upper_side])
 
-    def raw(path_of) -> Column:
-        return _by_venue(lambda r: J.field(elem, path_of(r)))
+    def amount(name: str) -> Column:
+        return F.when(F.col(f"_{name}_missing") & zero_default, F.lit(0.0)).otherwise(F.col(f"_{name}_n"))
 
-    symbol = _by_venue(
-        lambda r: J.field(parent if r.venue == "okx" else elem, r.symbol, "string")
-    )
-    symbol = F.when(F.col("venue") == "kraken", F.translate(symbol, "/", "-")).otherwise(symbol)
-    side_text = _by_venue(lambda r: J.field(elem, r.side, "string"))
-    side = F.when(F.col("venue").isin("kraken", "coinbase"), F.upper(side_text)).otherwise(side_text)
-    price_v, qty_v = raw(lambda r: r.price), raw(lambda r: r.quantity)
-    zero_default = F.col("venue").isin(*[r.venue for r in VENUES if r.zero_when_missing])
-    side_required = F.col("venue").isin(*[r.venue for r in VENUES if r.side_required])
-
-    def amount(v: Column) -> Column:
-        return F.when(v.isNull() & zero_default, F.lit(0.0)).otherwise(J.number(v))
-
-    missing_amount = (price_v.isNull() | qty_v.isNull()) & ~zero_default
-    bad_amount = (price_v.isNotNull() & J.number(price_v).isNull()) | (qty_v.isNotNull() & J.number(qty_v).isNull())
+    missing_amount = (F.col("_price_missing") | F.col("_qty_missing")) & ~zero_default
+    bad_amount = (~F.col("_price_missing") & F.col("_price_n").isNull()) | (~F.col("_qty_missing") & F.col("_qty_n").isNull())
     flaw = F.col("flaw")
     reason = (
         F.when(flaw == "invalid_json", flaw)
-        .when((flaw == "missing_field") & parent.isNull(), flaw)
-        .when(symbol.isNull(), F.lit("missing_symbol"))
-        .when(side_required & side_text.isNull(), F.lit("missing_side"))
+        .when((flaw == "missing_field") & F.col("_no_parent"), flaw)
+        .when(F.col("symbol").isNull(), F.lit("missing_symbol"))
+        .when(side_required & F.col("_side").isNull(), F.lit("missing_side"))
         .when(flaw.isNotNull(), flaw)
         .when(missing_amount, F.lit("missing_field"))
         .when(bad_amount, F.lit("bad_number"))
     )
-    return units.select(
+    return fence(typed.select(
         "frame_id",
         "venue",
         "outer_pos",
         "inner_pos",
-        _by_venue(lambda r: F.lit(r.kind)).alias("kind"),
-        _by_venue(lambda r: F.lit(r.label)).alias("label"),
-        symbol.alias("symbol"),
-        side.alias("side"),
-        amount(price_v).alias("price"),
-        amount(qty_v).alias("quantity"),
-        _by_venue(lambda r: J.field(elem, r.timestamp, "string")).alias("timestamp"),
+        "kind",
+        "label",
+        "symbol",
+        F.when(upper_side, F.upper("_side")).otherwise(F.col("_side")).alias("side"),
+        amount("price").alias("price"),
+        amount("qty").alias("quantity"),
+        "timestamp",
         reason.alias("reason"),
-    )
+    ))
 
 
 def normalize_venue(frames: DataFrame, venue: str) -> DataFrame:

@@ -9,6 +9,7 @@ from ticklake import schemas
 from ticklake.functions import numeric as N
 from ticklake.functions import timefmt as TF
 from ticklake.operators import features as FT
+from ticklake.operators.staging import fence
 
 HISTORY_COLUMNS = ("trade_id", "symbol", "exchange", "side", "price", "quantity", "notional_value", "timestamp")
 TRADE_ORDER = ("event_time", "trade_id")
@@ -20,7 +21,7 @@ def scan_trades(stored: DataFrame) -> DataFrame:
 
 
 def _typed(stored: DataFrame) -> DataFrame:
-    return stored.select(
+    return fence(stored.select(
         "trade_id",
         "symbol",
         "exchange",
@@ -29,7 +30,7 @@ def _typed(stored: DataFrame) -> DataFrame:
         N.float_text(F.col("quantity")).alias("quantity"),
         N.float_text(F.col("notional_value")).alias("notional_value"),
         "timestamp",
-    )
+    ))
 
 
 def kept(df: DataFrame) -> F.Column:
@@ -64,9 +65,8 @@ def training_gate(stored: DataFrame, min_rows: int = 500) -> DataFrame:
 def trade_series(stored: DataFrame) -> DataFrame:
     """History rows whose timestamp parses, with event_time and side_numeric."""
     history = FT.with_side_numeric(load_history(stored))
-    return history.withColumn("event_time", TF.parse_event_time(F.col("timestamp"))).filter(
-        F.col("event_time").isNotNull()
-    )
+    timed = fence(history.withColumn("event_time", TF.parse_event_time(F.col("timestamp"))))
+    return timed.filter(F.col("event_time").isNotNull())
 
 
 def featured_trades(stored: DataFrame, skew_safe: bool = True) -> DataFrame:

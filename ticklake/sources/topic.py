@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ticklake import schemas
 from ticklake.functions import jsonkind as J
+from ticklake.operators.staging import fence
 
 POSITION = ("partition", "offset")
 
@@ -99,7 +100,7 @@ def decode(records: DataFrame) -> DataFrame:
         .when(~F.col("_obj"), F.lit("not_object"))
         .when(~any_field, F.lit("no_event_fields"))
     )
-    return out.withColumn("reason", reason).drop("_obj", "_invalid")
+    return fence(out.withColumn("reason", reason).drop("_obj", "_invalid"))
 
 
 def decoded_events(records: DataFrame) -> DataFrame:
