@@ -130,10 +130,11 @@ def parse_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_bad_times(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decoded events whose time parses; the dropped count is observed on the result."""
-    timed = E.with_event_time(_decoded(spark, tables_dir))
-    kept = timed.filter(F.col("event_time").isNotNull()).select("partition", "offset", "event_time")
-    return kept
+    """Decoded events whose time parses; the dropped count is the observation ``drop_bad_times``."""
+    timed = E.with_event_time(_decoded(spark, tables_dir)).observe(
+        "drop_bad_times", F.count_if(F.col("event_time").isNull()).alias("dropped")
+    )
+    return timed.filter(F.col("event_time").isNotNull()).select("partition", "offset", "event_time")
 
 
 def partition_key(spark: SparkSession, tables_dir: str) -> DataFrame:
