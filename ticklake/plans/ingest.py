@@ -101,11 +101,13 @@ def write_trade_table(trades: DataFrame, path: str) -> None:
 
     Only the (trade_date, symbol) folders present in ``trades`` are replaced,
     so writing the same input again leaves the same content and other days and
-    symbols are untouched.
+    symbols are untouched.  The rebalance hint lets adaptive execution split
+    a hot symbol-day over several writers and merge thin ones, instead of
+    sending each folder's rows to one task.
     """
     (
         trades.select(*schemas.TRADE_COLUMNS)
-        .repartition(*TRADE_PARTITIONING)
+        .hint("rebalance", *TRADE_PARTITIONING)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*TRADE_PARTITIONING)

@@ -39,7 +39,7 @@ class GbtParams:
     subsampling_rate: float = 0.8
     feature_subset: str = "sqrt"
     seed: int = SEED
-    partitions: int = 8  # fixed layout of the training rows, for repeatable fits
+    partitions: int | None = None  # layout of the training rows; default: the session's shuffle partitions
 
 
 def assembler() -> VectorAssembler:
@@ -130,7 +130,8 @@ def pipeline(params: GbtParams = GbtParams()) -> Pipeline:
 
 def fit(train: DataFrame, params: GbtParams = GbtParams()) -> PipelineModel:
     """Fit on a fixed layout of the training rows, so the fit does not depend on row order."""
-    laid_out = train.repartition(params.partitions, "trade_id").sortWithinPartitions("trade_id")
+    n = params.partitions or int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    laid_out = train.repartition(n, "trade_id").sortWithinPartitions("trade_id")
     return pipeline(params).fit(laid_out)
 
 
