@@ -55,34 +55,56 @@ def shortest_decimal(x: Column) -> Column:
     return finite(x).cast("string").try_cast(MONEY)
 
 
-def _mantissa(x: Column) -> tuple[Column, Column]:
-    """Split a finite double's decimal text into an integer mantissa and a power of ten."""
+def _mantissa_text(x: Column) -> tuple[Column, Column]:
+    """Integer mantissa (as digit text) and power of ten of a finite double's decimal text.
+
+    The text is Java's shortest form with a '.' and an optional exponent
+    (``0.0003173``, ``1.2026096E7``, ``1.0E-5``); only string functions are used.
+    """
     text = x.cast("string")
-    base = F.regexp_extract(text, r"^([^E]*)", 1)
-    power = F.coalesce(F.regexp_extract(text, r"E(-?[0-9]+)$", 1).try_cast("int"), F.lit(0))
-    whole = F.regexp_extract(base, r"^(-?[0-9]*)", 1)
-    fraction = F.regexp_replace(F.regexp_extract(base, r"\.([0-9]*)$", 1), "0+$", "")
-    mantissa = F.concat(whole, fraction).try_cast("decimal(38,0)")
-    return mantissa, power - F.length(fraction)
+    base = F.substring_index(text, "E", 1)
+    power = F.when(text.contains("E"), F.substring_index(text, "E", -1).cast("int")).otherwise(F.lit(0))
+    whole = F.substring_index(base, ".", 1)
+    fraction = F.regexp_replace(F.substring_index(base, ".", -1), "0+$", "")
+    return F.concat(whole, fraction), power - F.length(fraction)
+
+
+_EXACT_IN_DOUBLE = 2 ** 52
 
 
 def exact_product_round(a: Column, b: Column, places: int) -> Column:
     """Round the exact product of two doubles' decimal texts, half-up, to ``places``.
 
     NULL when either input is NULL, NaN when either is NaN or infinite.  The
-    integer mantissas multiply exactly in ``decimal(38,0)``; the product is
-    put back at its power of ten as ``digitsE-exp`` text, read as a decimal
-    and rounded once.
+    integer mantissas are multiplied exactly: in ``long`` arithmetic when the
+    product is small enough (the common case), else in ``decimal(38,0)``, where
+    the product is put back at its power of ten as ``digitsE-exp`` text, read
+    as a decimal and rounded once.
     """
-    ma, pa = _mantissa(a)
-    mb, pb = _mantissa(b)
-    product = F.try_multiply(ma, mb)
-    exact = F.concat(product.cast("string"), F.lit("E"), (pa + pb).cast("string")).try_cast(MONEY)
+    ta, pa = _mantissa_text(a)
+    tb, pb = _mantissa_text(b)
+    product = F.try_multiply(ta.try_cast("long"), tb.try_cast("long"))
+    cut = -(pa + pb) - places  # digits of the exact product below the last kept place
+    magnitude = F.abs(product)
+    half = F.pow(F.lit(10), F.greatest(cut, F.lit(1)) - 1).cast("long") * 5
+    scale = F.pow(F.lit(10), F.greatest(cut, F.lit(0))).cast("long")
+    shifted = magnitude + F.when(cut > 0, half).otherwise(F.lit(0))
+    kept = ((shifted - F.pmod(shifted, scale)) / scale).cast("long")
+    grown = magnitude * F.pow(F.lit(10), F.greatest(-cut, F.lit(0))).cast("long")
+    fast_ok = product.isNotNull() & (magnitude < _EXACT_IN_DOUBLE) & (cut <= 15) & (cut >= -3)
+    units = F.when(cut > 0, kept).otherwise(grown)
+    fast = F.when(product < 0, -units).otherwise(units).cast("double") / F.lit(10.0 ** places)
+
+    wide = F.try_multiply(ta.try_cast("decimal(38,0)"), tb.try_cast("decimal(38,0)"))
+    exact = F.concat(wide.cast("string"), F.lit("E"), (pa + pb).cast("string")).try_cast(MONEY)
+    slow = F.round(exact, places).cast("double")
+
     bad = F.isnan(a) | F.isnan(b) | (F.abs(a) == float("inf")) | (F.abs(b) == float("inf"))
     return (
         F.when(a.isNull() | b.isNull(), F.lit(None).cast("double"))
         .when(bad, F.lit(float("nan")))
-        .otherwise(F.round(exact, places).cast("double"))
+        .when(fast_ok, fast + F.lit(0.0))
+        .otherwise(slow)
     )
 
 

@@ -97,7 +97,8 @@ def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return topic.decoded_events(topic.distinct_records(_events(spark, tables_dir)))
+    records = topic.distinct_records(_events(spark, tables_dir)).select("partition", "offset", "value")
+    return topic.decoded_events(records)
 
 
 def decode_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,7 +108,8 @@ def decode_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decode_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Topic records that do not decode, with the reason."""
-    return topic.decode_rejects(topic.distinct_records(_events(spark, tables_dir)))
+    records = topic.distinct_records(_events(spark, tables_dir)).select("partition", "offset", "value")
+    return topic.decode_rejects(records)
 
 
 def notional_value(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,9 +22,7 @@ TRADE_PARTITIONING = ("trade_date", "symbol")
 def position_records(raw: DataFrame) -> DataFrame:
     """One row per topic position with the number of landed copies."""
     return raw.groupBy(*topic.POSITION).agg(
-        F.first("key").alias("key"),
         F.first("value").alias("value"),
-        F.first("timestamp").alias("broker_time"),
         F.count(F.lit(1)).alias("copies"),
     )
 
@@ -69,13 +67,17 @@ def rejects_of(classified: DataFrame) -> DataFrame:
 
 
 def topic_trades(raw: DataFrame) -> DataFrame:
-    """Trades of the distinct records of a landed topic, not yet stored."""
-    return trades_of(classify(topic.distinct_records(raw)))
+    """Trades of the distinct records of a landed topic, not yet stored.
+
+    Only position and value go through the de-duplication shuffle.
+    """
+    records = topic.distinct_records(raw).select("partition", "offset", "value")
+    return trades_of(classify(records))
 
 
 def ingest_rejects(raw: DataFrame) -> DataFrame:
     """Every distinct record the ingest does not store, with its reason."""
-    return rejects_of(classify(topic.distinct_records(raw)))
+    return rejects_of(classify(topic.distinct_records(raw).select("partition", "offset", "value")))
 
 
 def row_counts(raw: DataFrame) -> DataFrame:
@@ -136,7 +138,7 @@ def write_trades(spark: SparkSession, raw: DataFrame, table_path: str, rejects_p
     set is computed once and written twice from a checkpoint-free persisted
     copy, so the topic is read and shuffled once.
     """
-    classified = classify(topic.distinct_records(raw)).persist()
+    classified = classify(topic.distinct_records(raw).select("partition", "offset", "value")).persist()
     try:
         write_trade_table(trades_of(classified), table_path)
         rejects_of(classified).write.mode("overwrite").parquet(rejects_path)

@@ -16,10 +16,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Parquet at ``path`` with ``schema``; zero rows with that schema if absent."""
+    """Parquet at ``path`` with ``schema``; zero rows with that schema if absent.
+
+    A table stored in fewer splits than the cluster has cores (one large row
+    group, say) is spread round-robin, so the per-row JSON and time work of
+    the jobs uses every core.  Tables in many splits are read as they are.
+    """
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    df = spark.read.schema(schema).parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def table_path(tables_dir: str, name: str) -> str:
