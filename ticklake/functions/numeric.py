@@ -72,19 +72,25 @@ def _mantissa_text(x: Column) -> tuple[Column, Column]:
 _EXACT_IN_DOUBLE = 2 ** 52
 
 
-def exact_product_round(a: Column, b: Column, places: int) -> Column:
+def product_parts(a: Column, b: Column) -> dict[str, Column]:
+    """First stage of :func:`product_round`: mantissa texts and the power of ten of the product."""
+    ta, pa = _mantissa_text(a)
+    tb, pb = _mantissa_text(b)
+    return {"_ta": ta, "_tb": tb, "_power": pa + pb}
+
+
+def product_round(a: Column, b: Column, ta: Column, tb: Column, power: Column, places: int) -> Column:
     """Round the exact product of two doubles' decimal texts, half-up, to ``places``.
 
-    NULL when either input is NULL, NaN when either is NaN or infinite.  The
-    integer mantissas are multiplied exactly: in ``long`` arithmetic when the
-    product is small enough (the common case), else in ``decimal(38,0)``, where
-    the product is put back at its power of ten as ``digitsE-exp`` text, read
-    as a decimal and rounded once.
+    ``ta``, ``tb`` and ``power`` come from :func:`product_parts`.  NULL when
+    either input is NULL, NaN when either is NaN or infinite.  The integer
+    mantissas are multiplied exactly: in ``long`` arithmetic when the product
+    is small enough (the common case), else in ``decimal(38,0)``, where the
+    product is put back at its power of ten as ``digitsE-exp`` text, read as a
+    decimal and rounded once.
     """
-    ta, pa = _mantissa_text(a)
-    tb, pb = _mantissa_text(b)
     product = F.try_multiply(ta.try_cast("long"), tb.try_cast("long"))
-    cut = -(pa + pb) - places  # digits of the exact product below the last kept place
+    cut = -power - places  # digits of the exact product below the last kept place
     magnitude = F.abs(product)
     half = F.pow(F.lit(10), F.greatest(cut, F.lit(1)) - 1).cast("long") * 5
     scale = F.pow(F.lit(10), F.greatest(cut, F.lit(0))).cast("long")
@@ -96,7 +102,7 @@ def exact_product_round(a: Column, b: Column, places: int) -> Column:
     fast = F.when(product < 0, -units).otherwise(units).cast("double") / F.lit(10.0 ** places)
 
     wide = F.try_multiply(ta.try_cast("decimal(38,0)"), tb.try_cast("decimal(38,0)"))
-    exact = F.concat(wide.cast("string"), F.lit("E"), (pa + pb).cast("string")).try_cast(MONEY)
+    exact = F.concat(wide.cast("string"), F.lit("E"), power.cast("string")).try_cast(MONEY)
     slow = F.round(exact, places).cast("double")
 
     bad = F.isnan(a) | F.isnan(b) | (F.abs(a) == float("inf")) | (F.abs(b) == float("inf"))
@@ -108,6 +114,12 @@ def exact_product_round(a: Column, b: Column, places: int) -> Column:
     )
 
 
+def exact_product_round(a: Column, b: Column, places: int) -> Column:
+    """One-expression form of :func:`product_round` (for small inputs and tests)."""
+    parts = product_parts(a, b)
+    return product_round(a, b, parts["_ta"], parts["_tb"], parts["_power"], places)
+
+
 def notional(price: Column, quantity: Column) -> Column:
     """Price times quantity, exact on their decimal texts, half-up to 2 places."""
     return exact_product_round(price, quantity, 2)

@@ -17,8 +17,16 @@ def with_event_time(events: DataFrame, text_col: str = "timestamp") -> DataFrame
 
 
 def with_notional(events: DataFrame) -> DataFrame:
-    """``notional_value``: price times quantity, exact, half-up to 2 places."""
-    return events.withColumn("notional_value", N.notional(F.col("price"), F.col("quantity")))
+    """``notional_value``: price times quantity, exact, half-up to 2 places.
+
+    Two projections: the decimal texts are split first, then multiplied and
+    rounded, so each piece is computed once per row.
+    """
+    price, qty = F.col("price"), F.col("quantity")
+    parts = N.product_parts(price, qty)
+    staged = fence(events.select("*", *[c.alias(n) for n, c in parts.items()]))
+    value = N.product_round(price, qty, F.col("_ta"), F.col("_tb"), F.col("_power"), 2)
+    return staged.withColumn("notional_value", value).drop(*parts)
 
 
 def trade_day(event_time: Column) -> Column:

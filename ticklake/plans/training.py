@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import threading
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -14,6 +15,7 @@ from ticklake.operators import history
 from ticklake.plans import model as M
 
 RETRAIN_SECONDS = 300
+log = logging.getLogger(__name__)
 
 
 @dataclass
@@ -37,7 +39,10 @@ def train_and_publish(stored: DataFrame, registry: M.ModelRegistry, params: M.Gb
     model = M.fit(rows.filter(F.col("split") == "train"), params)
     version = registry.save(model)
     validation = model.transform(rows.filter(F.col("split") == "validation"))
-    return Fit(rows, model, version, M.regression_metrics(validation))
+    metrics = M.regression_metrics(validation)
+    m = metrics.first()  # one row
+    log.info("model %s: validation n=%s rmse=%s mae=%s r2=%s", version, m["n"], m["rmse"], m["mae"], m["r2"])
+    return Fit(rows, model, version, metrics)
 
 
 def retrain_loop(

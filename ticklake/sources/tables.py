@@ -15,18 +15,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_parquet(spark: SparkSession, path: str, schema: T.StructType, spread: bool = True) -> DataFrame:
     """Parquet at ``path`` with ``schema``; zero rows with that schema if absent.
 
-    A table stored in fewer splits than the cluster has cores (one large row
-    group, say) is spread round-robin, so the per-row JSON and time work of
-    the jobs uses every core.  Tables in many splits are read as they are.
+    With ``spread``, a table stored in fewer splits than the cluster has cores
+    (one large row group, say) is spread round-robin, so per-row JSON and time
+    work before the first shuffle uses every core.  Tables in many splits are
+    read as they are.  Tables whose first step is a shuffle anyway are read
+    without spreading.
     """
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     df = spark.read.schema(schema).parquet(path)
     cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if spread and df.rdd.getNumPartitions() < cores:
         df = df.repartition(cores)
     return df
 
@@ -36,7 +38,8 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def market_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_parquet(spark, table_path(tables_dir, "market_events"), schemas.TOPIC_RECORD)
+    """The landed topic; its jobs start with the shuffle that removes landed copies."""
+    return read_parquet(spark, table_path(tables_dir, "market_events"), schemas.TOPIC_RECORD, spread=False)
 
 
 def exchange_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
