@@ -18,10 +18,14 @@ from ticklake.streaming import scoring as SS
 from ticklake.streaming import upserts as SU
 
 
-def _land(table: pa.Table, folder: str, parts: list[pa.Table]) -> None:
+def _land(table: pa.Table, folder: str, parts: list[pa.Table], first: int = 0) -> None:
+    """Write parts as files whose modification times increase, so a file stream takes them in order."""
     os.makedirs(folder, exist_ok=True)
-    for i, part in enumerate(parts):
-        pq.write_table(part, f"{folder}/part-{i:03d}.parquet")
+    base = 1_700_000_000
+    for i, part in enumerate(parts, start=first):
+        path = f"{folder}/part-{i:03d}.parquet"
+        pq.write_table(part, path)
+        os.utime(path, (base + 10 * i, base + 10 * i))
 
 
 def _split_topic(path: str, n: int) -> list[pa.Table]:
@@ -47,7 +51,7 @@ def test_ingest_stream_equals_batch_with_restart(spark, odd, scratch):
     _run(SI.start_ingest(C.topic_stream(spark, src, max_files_per_trigger=1), root, available_now=True))
     first = SI.read_trades(spark, root).count()
     # Stop, more data lands, restart from the checkpoint.
-    pq.write_table(parts[2], f"{src}/part-002.parquet")
+    _land(None, src, parts[2:], first=2)
     _run(SI.start_ingest(C.topic_stream(spark, src, max_files_per_trigger=1), root, available_now=True))
     # A restart with nothing new adds nothing.
     _run(SI.start_ingest(C.topic_stream(spark, src, max_files_per_trigger=1), root, available_now=True))
