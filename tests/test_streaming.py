@@ -125,3 +125,25 @@ def test_features_carry_tail_across_batches(spark, scratch, carry, scored):
     if carry:
         row = feats.filter("offset = 5").first()
         assert (row.price_lag_1, row.price_lag_3, row.price_lag_5, row.rolling_avg_10) == (104.0, 102.0, 100.0, 102.5)
+
+
+def test_stream_scores_equal_batch_scores(spark, scratch):
+    from ticklake.operators import features as FT
+    from ticklake.plans import model as M
+
+    table = _tick_topic(40)
+    src, root = f"{scratch}/ticks", f"{scratch}/score"
+    _land(None, src, [table.slice(i * 10, 10) for i in range(4)])
+    raw = spark.read.parquet(src)
+    trades = ingest.topic_trades(raw)
+    featured = FT.add_series_features(FT.with_side_numeric(trades), ("event_time", "partition", "offset"))
+    train = featured.filter(FT.train_ok(M.INPUTS))
+    registry = M.ModelRegistry(spark, f"{scratch}/models")
+    model = M.fit(train.withColumn("trade_id", F.col("trade_id")), M.GbtParams(max_iter=5))
+    registry.save(model)
+    _run(SS.start_scoring(C.topic_stream(spark, src, max_files_per_trigger=1), root, registry, carry=True, available_now=True))
+    streamed = SS.read_predictions(spark, root).select("trade_id", "predicted_price")
+    batch = M.prediction_rows(M.score(model, M.scoring_rows(featured)), F.current_timestamp()).select("trade_id", "predicted_price")
+    streamed_rows = sorted(map(tuple, streamed.collect()))
+    assert len(streamed_rows) == 35
+    assert streamed_rows == sorted(map(tuple, batch.collect()))

@@ -223,7 +223,12 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def prediction_rows(scored: DataFrame, predicted_at) -> DataFrame:
-    """Prediction-table rows: one per trade, prediction rounded half-up to 6 places."""
+    """Prediction-table rows: one per trade, prediction rounded half-up to 6 places.
+
+    Scored rows are unique per trade id already (one per topic position or
+    stored trade), and a replayed batch overwrites its own folder, so no
+    de-duplication shuffle is needed.
+    """
     return scored.select(
         "trade_id",
         "symbol",
@@ -233,7 +238,7 @@ def prediction_rows(scored: DataFrame, predicted_at) -> DataFrame:
         N.round_half_up(F.col("prediction"), 6).alias("predicted_price"),
         F.lit(HORIZON_TICKS).cast("int").alias("horizon_ticks"),
         predicted_at.cast("timestamp").alias("predicted_at"),
-    ).dropDuplicates(["trade_id"])
+    )
 
 
 def write_prediction_batch(rows: DataFrame, table: str, batch_id: int) -> None:
