@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ticklake.operators import feeds
 from ticklake.plans import ingest
-from tests import reference
+from tests import plain_rules
 
 FRAMES = [
     (1, "binance", '{"data":{"o":{"s":"BTCUSDT","S":"SELL","p":"42000.50","q":"0.25","T":1704067200987}}}'),
@@ -105,7 +105,7 @@ def _same(a, b):
 def test_matches_plain_rules_on_landed_frames(spark, data_root, folder):
     path = f"{data_root}/{folder}/exchange_frames.parquet"
     table = pq.read_table(path, columns=["frame_id", "venue", "payload"]).to_pylist()
-    expected = [u for row in table for u in reference.frame_units(row["frame_id"], row["venue"], row["payload"])]
+    expected = [u for row in table for u in plain_rules.frame_units(row["frame_id"], row["venue"], row["payload"])]
     frames = spark.read.parquet(path)
     got = {(r.frame_id, r.outer_pos, r.inner_pos): r for r in feeds.frame_units(frames).collect()}
     assert len(got) == len(expected)
@@ -129,3 +129,15 @@ def test_frames_to_trades_ids_distinct(spark, sf001):
     trades = ingest.frames_to_trades(frames)
     assert trades.select("trade_id").distinct().count() == trades.count()
     assert trades.filter(F.col("event_time").isNull()).count() == 0
+
+
+def test_stored_frame_trades_and_rejects(spark, sf001, scratch):
+    frames = spark.read.parquet(f"{sf001}/exchange_frames.parquet")
+    stored = ingest.store_frame_trades(spark, frames, f"{scratch}/t", f"{scratch}/r")
+    direct = ingest.frames_to_trades(frames)
+    assert stored.exceptAll(direct).count() == 0 and direct.exceptAll(stored).count() == 0
+    rejects = spark.read.parquet(f"{scratch}/r")
+    bad_times = ingest.frame_trades(frames).filter(F.col("reason").isNotNull()).count()
+    assert rejects.count() == feeds.frame_rejects(frames).count() + bad_times
+    again = ingest.store_frame_trades(spark, frames, f"{scratch}/t", f"{scratch}/r")
+    assert again.count() == direct.count()

@@ -10,7 +10,7 @@ from ticklake import schemas
 from ticklake.operators import enrich as E
 from ticklake.plans import ingest
 from ticklake.sources import topic
-from tests import reference
+from tests import plain_rules
 
 
 def _records(path):
@@ -26,11 +26,11 @@ def test_decode_matches_plain_rules(spark, data_root, folder):
     got = {(r.partition, r.offset): r for r in topic.decode(topic.distinct_records(raw)).collect()}
     assert len(got) == len(records)
     for pos, value in records.items():
-        reason, ev = reference.decode_value(value)
+        reason, ev = plain_rules.decode_value(value)
         r = got[pos]
         assert r.reason == reason, (value, r)
         if ev:
-            for f in reference.EVENT_FIELDS:
+            for f in plain_rules.EVENT_FIELDS:
                 a, b = getattr(r, f), ev[f]
                 assert (a is None and b is None) or a == b or (isinstance(a, float) and math.isnan(a) and math.isnan(b)), (f, value, a, b)
 
@@ -90,7 +90,7 @@ def test_time_parsing_matches_plain_rules(spark, sf001):
     raw = spark.read.parquet(f"{sf001}/market_events.parquet")
     rows = E.with_event_time(topic.decoded_events(topic.distinct_records(raw))).select("timestamp", "event_time").collect()
     for r in rows:
-        want = reference.parse_time(r.timestamp)
+        want = plain_rules.parse_time(r.timestamp)
         assert r.event_time == want, r
 
 

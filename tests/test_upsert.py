@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ticklake.operators import upsert
-from tests import reference
+from tests import plain_rules
 
 
 def test_example(spark):
@@ -24,7 +24,7 @@ def test_matches_plain_rules(spark, data_root, folder):
     rows = pq.read_table(path).to_pylist()
     latest, rejects = {}, {}
     for r in sorted(rows, key=lambda r: (r["timestamp"], r["partition"], r["offset"])):
-        reason, key = reference.upsert_reason(r["value"])
+        reason, key = plain_rules.upsert_reason(r["value"])
         if reason:
             rejects[(r["partition"], r["offset"])] = reason
         else:

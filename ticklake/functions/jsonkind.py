@@ -33,10 +33,6 @@ def is_object(v: Column) -> Column:
     return F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
 
 
-def is_array(v: Column) -> Column:
-    return F.try_variant_get(v, "$", "array<variant>").isNotNull()
-
-
 def is_number_kind(k: Column) -> Column:
     return k.rlike(NUMERIC_KIND)
 

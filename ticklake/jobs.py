@@ -86,8 +86,9 @@ def frames_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def frames_to_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw frames to enriched trade rows ready for the trade table."""
-    return ingest.frames_to_trades(_frames(spark, tables_dir))
+    """Raw frames to enriched trade rows, stored by day and symbol with their rejects."""
+    root = work_dir(spark, "frame-trades")
+    return ingest.store_frame_trades(spark, _frames(spark, tables_dir), f"{root}/trades", f"{root}/rejects")
 
 
 # ---------------------------------------------------------------- event topic

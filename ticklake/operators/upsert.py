@@ -52,14 +52,3 @@ def upsert_rejects(messages: DataFrame) -> DataFrame:
     """Messages the upsert skips, with the reason and the value as stored."""
     return classify(messages).filter(F.col("reason").isNotNull()).select("partition", "offset", "reason", "value")
 
-
-def merge_latest(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """Fold newer candidate records into an upsert table keyed by ``id_json``.
-
-    Both sides carry ``id_json, partition, offset, value`` and the ordering
-    columns; the later record of an id wins.
-    """
-    both = current.unionByName(updates)
-    order = F.struct(*[F.col(c) for c in ORDER])
-    latest = both.groupBy("id_json").agg(F.max_by(F.struct(*[c for c in both.columns if c != "id_json"]), order).alias("m"))
-    return latest.select("id_json", "m.*")

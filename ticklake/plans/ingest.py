@@ -166,9 +166,28 @@ def frames_to_trades(frames: DataFrame) -> DataFrame:
     return frame_trades(frames).filter(F.col("reason").isNull()).select(*FRAME_TRADE_COLUMNS)
 
 
-def frame_trade_rejects(frames: DataFrame) -> DataFrame:
-    """Frame rejects plus feed events whose time does not parse."""
-    bad_times = frame_trades(frames).filter(F.col("reason").isNotNull()).select(
-        "frame_id", F.col("exchange").alias("venue"), "outer_pos", "inner_pos", "reason"
-    )
-    return feeds.frame_rejects(frames).unionByName(bad_times)
+def store_frame_trades(spark: SparkSession, frames: DataFrame, table_path: str, rejects_path: str) -> DataFrame:
+    """Enrich raw frames into trades, store them by trade_date and symbol, and return the table.
+
+    Frame rejects and feed events whose time does not parse go to
+    ``rejects_path`` with their reasons.  The feed is computed once.
+    """
+    trades = frame_trades(frames).persist()
+    try:
+        stored = trades.filter(F.col("reason").isNull()).select(*FRAME_TRADE_COLUMNS)
+        (
+            stored.hint("rebalance", *TRADE_PARTITIONING)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*TRADE_PARTITIONING)
+            .parquet(table_path)
+        )
+        bad_times = trades.filter(F.col("reason").isNotNull()).select(
+            "frame_id", F.col("exchange").alias("venue"), "outer_pos", "inner_pos", "reason"
+        )
+        feeds.frame_rejects(frames).unionByName(bad_times).write.mode("overwrite").parquet(rejects_path)
+    finally:
+        trades.unpersist()
+    if not tables.path_exists(spark, table_path):
+        return spark.createDataFrame([], schemas.FRAME_TRADE)
+    return spark.read.schema(schemas.FRAME_TRADE).option("basePath", table_path).parquet(table_path).select(*FRAME_TRADE_COLUMNS)

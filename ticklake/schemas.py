@@ -73,6 +73,24 @@ TRADE = T.StructType([
 ])
 TRADE_COLUMNS = tuple(TRADE.fieldNames())
 
+# Trade rows made straight from raw frames, keyed by the frame position.
+FRAME_TRADE = T.StructType([
+    T.StructField("frame_id", T.LongType()),
+    T.StructField("outer_pos", T.IntegerType()),
+    T.StructField("inner_pos", T.IntegerType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("exchange", T.StringType()),
+    T.StructField("symbol", T.StringType()),
+    T.StructField("side", T.StringType()),
+    T.StructField("price", T.DoubleType()),
+    T.StructField("quantity", T.DoubleType()),
+    T.StructField("event_time", T.TimestampType()),
+    T.StructField("notional_value", T.DoubleType()),
+    T.StructField("trade_date", T.DateType()),
+    T.StructField("trade_partition", T.StringType()),
+    T.StructField("trade_id", T.StringType()),
+])
+
 # Rows that an ingest does not store, with the reason.
 REJECT = T.StructType([
     T.StructField("partition", T.IntegerType()),
