@@ -124,3 +124,32 @@ def test_write_trades_idempotent(spark, odd, scratch):
     assert again.count() == n
     assert again.select("partition", "offset").distinct().count() == n
     assert ingest.read_trade_table(spark, f"{scratch}/missing").count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_iso_text_and_notional_match_python(spark, data_root, folder):
+    from datetime import datetime, timezone
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from ticklake.functions import timefmt as TF
+
+    raw = spark.read.parquet(f"{data_root}/{folder}/market_events.parquet")
+    decoded = topic.decoded_events(topic.distinct_records(raw).select("partition", "offset", "value"))
+    rows = E.with_notional(decoded).select(
+        "timestamp", TF.iso_millis(F.col("timestamp")).alias("iso"), "price", "quantity", "notional_value"
+    ).collect()
+    for r in rows:
+        if r.timestamp is not None and len(r.timestamp) == 13 and r.timestamp.isdigit():
+            ms = int(r.timestamp)
+            want = datetime.fromtimestamp(ms // 1000, tz=timezone.utc).strftime("%Y-%m-%dT%H:%M:%S") + f".{ms % 1000:03d}"
+        else:
+            want = r.timestamp
+        assert r.iso == want, r
+        p, q = r.price, r.quantity
+        if p is None or q is None:
+            assert r.notional_value is None
+        elif not (math.isfinite(p) and math.isfinite(q)):
+            assert math.isnan(r.notional_value)
+        else:
+            exact = (Decimal(repr(p)) * Decimal(repr(q))).quantize(Decimal("0.01"), ROUND_HALF_UP)
+            assert r.notional_value == float(exact), r
