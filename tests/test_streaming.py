@@ -147,3 +147,20 @@ def test_stream_scores_equal_batch_scores(spark, scratch):
     streamed_rows = sorted(map(tuple, streamed.collect()))
     assert len(streamed_rows) == 35
     assert streamed_rows == sorted(map(tuple, batch.collect()))
+
+
+def test_live_start_returns_both_queries(spark, scratch):
+    from ticklake.plans import model as M
+
+    src = f"{scratch}/ticks"
+    _land(None, src, [_tick_topic(20)])
+    registry = M.ModelRegistry(spark, f"{scratch}/models")
+    ingest_q, score_q = SS.start_live(
+        C.topic_stream(spark, src), C.topic_stream(spark, src), f"{scratch}/ingest", f"{scratch}/score", registry, available_now=True
+    )
+    _run(ingest_q)
+    _run(score_q)
+    assert SI.read_trades(spark, f"{scratch}/ingest").count() == 20
+    assert SS.read_features(spark, f"{scratch}/score").count() == 20
+    # No model version yet: features are kept, nothing is scored.
+    assert SS.read_predictions(spark, f"{scratch}/score").count() == 0
