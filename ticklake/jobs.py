@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake import schemas
-from ticklake.functions import numeric as N
 from ticklake.functions import timefmt as TF
 from ticklake.operators import enrich as E
 from ticklake.operators import features as FT
