@@ -164,3 +164,16 @@ def test_live_start_returns_both_queries(spark, scratch):
     assert SS.read_features(spark, f"{scratch}/score").count() == 20
     # No model version yet: features are kept, nothing is scored.
     assert SS.read_predictions(spark, f"{scratch}/score").count() == 0
+
+
+def test_tail_carries_over_an_empty_batch(spark, scratch):
+    table = _tick_topic()
+    src, root = f"{scratch}/ticks", f"{scratch}/feat"
+    # The third file is empty, so its micro-batch is skipped and writes no tail.
+    _land(None, src, [table.slice(0, 6), table.slice(6, 0), table.slice(6, 6)])
+    _run(SS.start_features(C.topic_stream(spark, src, max_files_per_trigger=1), root, carry=True, available_now=True))
+    from ticklake.plans import model as M
+
+    feats = SS.read_features(spark, root)
+    assert feats.count() == 12
+    assert sorted(r.offset for r in M.scoring_rows(feats).collect()) == list(range(5, 12))
