@@ -27,7 +27,8 @@ class VenueRule:
     venue: str  # value of the frame's venue column
     label: str  # exchange label the venue's events carry
     kind: str  # 'liquidation' or 'trade'
-    symbol: str  # JSON path of the symbol (OKX: on the parent item)
+    symbol: str  # JSON path of the symbol
+    symbol_on_parent: bool  # the symbol sits on the item that holds the unit
     side: str
     price: str
     quantity: str
@@ -40,13 +41,15 @@ class VenueRule:
 
 # Field names and conventions of the five venues' messages.
 VENUES = (
-    VenueRule("binance", "Binance", "liquidation", "$.s", "$.S", "$.p", "$.q", "$.T", True, False, False, False),
-    VenueRule("bybit", "bybit", "liquidation", "$.symbol", "$.side", "$.price", "$.size", "$.updatedTime", False, False, False, False),
-    VenueRule("okx", "okx", "liquidation", "$.instId", "$.side", "$.bkPx", "$.sz", "$.ts", False, False, False, False),
-    VenueRule("kraken", "kraken", "trade", "$.symbol", "$.side", "$.price", "$.qty", "$.timestamp", True, True, True, True),
-    VenueRule("coinbase", "coinbase", "trade", "$.product_id", "$.side", "$.price", "$.size", "$.time", True, True, True, False),
+    VenueRule("binance", "Binance", "liquidation", "$.s", False, "$.S", "$.p", "$.q", "$.T", True, False, False, False),
+    VenueRule("bybit", "bybit", "liquidation", "$.symbol", False, "$.side", "$.price", "$.size", "$.updatedTime", False, False, False, False),
+    VenueRule("okx", "okx", "liquidation", "$.instId", True, "$.side", "$.bkPx", "$.sz", "$.ts", False, False, False, False),
+    VenueRule("kraken", "kraken", "trade", "$.symbol", False, "$.side", "$.price", "$.qty", "$.timestamp", True, True, True, True),
+    VenueRule("coinbase", "coinbase", "trade", "$.product_id", False, "$.side", "$.price", "$.size", "$.time", True, True, True, False),
 )
 RULES = {r.venue: r for r in VENUES}
+# Venues whose frames hold lists of events; their events carry list positions.
+LISTED_VENUES = ("okx", "kraken", "coinbase")
 
 # Unit lists per venue, as SQL over the parsed payload ``j``.  A unit is
 # (outer_pos, inner_pos, elem, parent, flaw); ``flaw`` marks a unit that is
@@ -138,7 +141,8 @@ def frame_units(frames: DataFrame) -> DataFrame:
     )
     elem, parent = F.col("elem"), F.col("parent")
     venue = F.col("venue")
-    symbol = _by_venue(lambda r: J.field(parent if r.venue == "okx" else elem, r.symbol, "string"))
+    symbol = _by_venue(lambda r: J.field(parent if r.symbol_on_parent else elem, r.symbol, "string"))
+    slash_to_dash = venue.isin(*[r.venue for r in VENUES if r.slash_to_dash])
     looked_up = units.select(
         "frame_id",
         "venue",
@@ -148,7 +152,7 @@ def frame_units(frames: DataFrame) -> DataFrame:
         parent.isNull().alias("_no_parent"),
         _by_venue(lambda r: F.lit(r.kind)).alias("kind"),
         _by_venue(lambda r: F.lit(r.label)).alias("label"),
-        F.when(venue == "kraken", F.translate(symbol, "/", "-")).otherwise(symbol).alias("symbol"),
+        F.when(slash_to_dash, F.translate(symbol, "/", "-")).otherwise(symbol).alias("symbol"),
         _by_venue(lambda r: J.field(elem, r.side, "string")).alias("_side"),
         _by_venue(lambda r: J.field(elem, r.price)).alias("_price_v"),
         _by_venue(lambda r: J.field(elem, r.quantity)).alias("_qty_v"),
@@ -206,7 +210,7 @@ def normalize_venue(frames: DataFrame, venue: str) -> DataFrame:
         raise ValueError(f"unknown venue {venue!r}; expected one of {sorted(RULES)}")
     units = frame_units(frames.filter(F.col("venue") == venue)).filter(F.col("reason").isNull())
     cols = ["frame_id"]
-    if venue in ("okx", "kraken", "coinbase"):
+    if venue in LISTED_VENUES:
         cols += ["outer_pos", "inner_pos"]
     return units.select(
         *cols,
