@@ -50,6 +50,8 @@ def test_ingest_stream_equals_batch_with_restart(spark, odd, scratch):
     _land(None, src, parts[:2])
     _run(SI.start_ingest(C.topic_stream(spark, src, max_files_per_trigger=1), root, available_now=True))
     first = SI.read_trades(spark, root).count()
+    # Fold the summary pieces so far; later batches add to the snapshot.
+    assert SI.compact_summary(spark, root) is not None
     # Stop, more data lands, restart from the checkpoint.
     _land(None, src, parts[2:], first=2)
     _run(SI.start_ingest(C.topic_stream(spark, src, max_files_per_trigger=1), root, available_now=True))
@@ -177,3 +179,21 @@ def test_tail_carries_over_an_empty_batch(spark, scratch):
     feats = SS.read_features(spark, root)
     assert feats.count() == 12
     assert sorted(r.offset for r in M.scoring_rows(feats).collect()) == list(range(5, 12))
+
+
+def test_upsert_compaction_keeps_the_result(spark, odd, scratch):
+    table = pq.read_table(f"{odd}/keyed_messages.parquet")
+    src, root = f"{scratch}/keyed", f"{scratch}/upsert"
+    size = -(-table.num_rows // 4)
+    parts = [table.slice(i * size, size) for i in range(4)]
+    _land(None, src, parts[:2])
+    _run(SU.start_upsert(SU.keyed_stream(spark, src, max_files_per_trigger=1), root, available_now=True))
+    first = SU.compact_upserts(spark, root)
+    _land(None, src, parts[2:], first=2)
+    _run(SU.start_upsert(SU.keyed_stream(spark, src, max_files_per_trigger=1), root, available_now=True))
+    want = upsert.upsert_by_id(spark.read.parquet(f"{odd}/keyed_messages.parquet"))
+    got = SU.read_upserts(spark, root)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert SU.compact_upserts(spark, root) > first
+    got = SU.read_upserts(spark, root)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

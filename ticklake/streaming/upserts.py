@@ -26,26 +26,35 @@ CANDIDATE = T.StructType([
 ])
 
 
-def _candidates(batch: DataFrame) -> DataFrame:
-    counted = upsert.classify(batch).filter(F.col("reason").isNull())
+def _newest_per_id(rows: DataFrame) -> DataFrame:
+    """The newest row per id, keeping the ordering columns."""
     order = F.struct(*[F.col(c) for c in upsert.ORDER])
-    latest = counted.groupBy("id_json").agg(F.max_by(F.struct("partition", "offset", "value", "timestamp"), order).alias("m"))
+    latest = rows.groupBy("id_json").agg(F.max_by(F.struct("partition", "offset", "value", "timestamp"), order).alias("m"))
     return latest.select("id_json", "m.*")
 
 
+def _candidates(batch: DataFrame) -> DataFrame:
+    return _newest_per_id(upsert.classify(batch).filter(F.col("reason").isNull()))
+
+
 def start_upsert(messages: DataFrame, root: str, available_now: bool = False) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        C.write_batch(_candidates(batch), f"{root}/candidates", batch_id)
+        C.write_batch(_candidates(batch), f"{root}/candidates/batches", batch_id)
         C.write_batch(upsert.upsert_rejects(batch), f"{root}/rejects", batch_id)
 
     return C.start(messages, handle, f"{root}/_checkpoint", "keyed_upsert", available_now)
 
 
 def read_upserts(spark: SparkSession, root: str) -> DataFrame:
-    candidates = C.read_batches(spark, f"{root}/candidates", CANDIDATE)
-    order = F.struct(*[F.col(c) for c in upsert.ORDER])
-    latest = candidates.groupBy("id_json").agg(F.max_by(F.struct("partition", "offset", "value"), order).alias("m"))
-    return latest.select("id_json", "m.*")
+    """The upsert table: the newest record per id over the snapshot and later batches."""
+    return _newest_per_id(C.read_compacted(spark, f"{root}/candidates", CANDIDATE)).select(
+        "id_json", "partition", "offset", "value"
+    )
+
+
+def compact_upserts(spark: SparkSession, root: str) -> int | None:
+    """Fold the batches so far into a snapshot, so reads stay short on a long-running stream."""
+    return C.compact(spark, f"{root}/candidates", CANDIDATE, _newest_per_id)
 
 
 def read_upsert_rejects(spark: SparkSession, root: str) -> DataFrame:
