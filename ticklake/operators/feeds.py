@@ -228,7 +228,12 @@ def unified_feed(frames: DataFrame) -> DataFrame:
 
     Nothing is de-duplicated: a repeated frame gives its events again.
     """
-    return frame_units(frames).filter(F.col("reason").isNull()).select(
+    return feed_of(frame_units(frames))
+
+
+def feed_of(units: DataFrame) -> DataFrame:
+    """The unified feed from the output of :func:`frame_units`."""
+    return units.filter(F.col("reason").isNull()).select(
         "frame_id",
         F.col("outer_pos").cast("int").alias("outer_pos"),
         F.col("inner_pos").cast("int").alias("inner_pos"),
@@ -244,7 +249,12 @@ def unified_feed(frames: DataFrame) -> DataFrame:
 
 def frame_rejects(frames: DataFrame) -> DataFrame:
     """Frames and frame units the venue rules reject, one reason each."""
-    return frame_units(frames).filter(F.col("reason").isNotNull()).select(
+    return rejects_of(frame_units(frames))
+
+
+def rejects_of(units: DataFrame) -> DataFrame:
+    """The rejects from the output of :func:`frame_units`."""
+    return units.filter(F.col("reason").isNotNull()).select(
         "frame_id",
         "venue",
         F.col("outer_pos").cast("int").alias("outer_pos"),

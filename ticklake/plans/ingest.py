@@ -149,7 +149,11 @@ def write_trades(spark: SparkSession, raw: DataFrame, table_path: str, rejects_p
 
 def frame_trades(frames: DataFrame) -> DataFrame:
     """Unified-feed events enriched into trade rows; ``reason`` marks bad times."""
-    feed = feeds.unified_feed(frames)
+    return enrich_feed(feeds.unified_feed(frames))
+
+
+def enrich_feed(feed: DataFrame) -> DataFrame:
+    """Feed events enriched into trade rows; ``reason`` marks bad times."""
     enriched = E.enrich(feed, ("frame_id", "outer_pos", "inner_pos"))
     return enriched.withColumn("reason", F.when(F.col("event_time").isNull(), F.lit("bad_time")))
 
@@ -170,9 +174,11 @@ def store_frame_trades(spark: SparkSession, frames: DataFrame, table_path: str,
     """Enrich raw frames into trades, store them by trade_date and symbol, and return the table.
 
     Frame rejects and feed events whose time does not parse go to
-    ``rejects_path`` with their reasons.  The feed is computed once.
+    ``rejects_path`` with their reasons.  Frames are parsed once: the units
+    feed both the trades and the rejects.
     """
-    trades = frame_trades(frames).persist()
+    units = feeds.frame_units(frames).persist()
+    trades = enrich_feed(feeds.feed_of(units)).persist()
     try:
         stored = trades.filter(F.col("reason").isNull()).select(*FRAME_TRADE_COLUMNS)
         (
@@ -185,9 +191,10 @@ def store_frame_trades(spark: SparkSession, frames: DataFrame, table_path: str,
         bad_times = trades.filter(F.col("reason").isNotNull()).select(
             "frame_id", F.col("exchange").alias("venue"), "outer_pos", "inner_pos", "reason"
         )
-        feeds.frame_rejects(frames).unionByName(bad_times).write.mode("overwrite").parquet(rejects_path)
+        feeds.rejects_of(units).unionByName(bad_times).write.mode("overwrite").parquet(rejects_path)
     finally:
         trades.unpersist()
+        units.unpersist()
     if not tables.path_exists(spark, table_path):
         return spark.createDataFrame([], schemas.FRAME_TRADE)
     return spark.read.schema(schemas.FRAME_TRADE).option("basePath", table_path).parquet(table_path).select(*FRAME_TRADE_COLUMNS)
