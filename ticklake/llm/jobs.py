@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticklake.llm import quality
+from ticklake.llm import quality, simhash
+from ticklake.session import ensure_checkpoint_dir
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -14,3 +15,9 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
     return quality.judge(_table(spark, tables_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    ensure_checkpoint_dir(spark)
+    return simhash.near_duplicates(_table(spark, tables_dir, "documents"))
