@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticklake.llm import quality, simhash
+from ticklake.llm import html_text, language, mixing, quality, simhash
 from ticklake.session import ensure_checkpoint_dir
 
+#: Weights that the sources take in turn; words of the mix and most words of a source, as shares of what there is.
+SOURCE_WEIGHTS, MIX_SHARE, MOST_COPIES = (3, 1, 2), 1.5, 2
+
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
@@ -21,3 +24,19 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     ensure_checkpoint_dir(spark)
     return simhash.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document the mix takes."""
+    ensure_checkpoint_dir(spark)
+    return mixing.mix(_table(spark, tables_dir, "documents"), SOURCE_WEIGHTS, MIX_SHARE, MOST_COPIES)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return html_text.extract(_table(spark, tables_dir, "pages"))
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document and whether it is sure enough to keep."""
+    return language.identify(_table(spark, tables_dir, "documents"))
