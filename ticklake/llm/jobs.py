@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ticklake.llm import html_text, language, mixing, quality, simhash
+from ticklake.llm import html_text, language, mixing, quality, simhash, toxicity
 from ticklake.session import ensure_checkpoint_dir
 
 #: Weights that the sources take in turn; words of the mix and most words of a source, as shares of what there is.
@@ -40,3 +41,10 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document and whether it is sure enough to keep."""
     return language.identify(_table(spark, tables_dir, "documents"))
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability that each document is junk or toxic, and the verdict on toxicity."""
+    labels = _table(spark, tables_dir, "labels").select("doc_id", (1 - F.col("quality")).alias("junk"), F.col("toxic").alias("toxicity"))
+    scored = toxicity.score(_table(spark, tables_dir, "documents"), labels, ["junk", "toxicity"])
+    return scored.withColumn("toxic", F.col("toxicity") >= toxicity.THRESHOLD)
