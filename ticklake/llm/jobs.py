@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklake.llm import html_text, language, mixing, quality, simhash, toxicity
+from ticklake.llm import decontaminate, html_text, language, mixing, quality, simhash, toxicity
 from ticklake.session import ensure_checkpoint_dir
 
 #: Weights that the sources take in turn; words of the mix and most words of a source, as shares of what there is.
@@ -48,3 +48,8 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = _table(spark, tables_dir, "labels").select("doc_id", (1 - F.col("quality")).alias("junk"), F.col("toxic").alias("toxicity"))
     scored = toxicity.score(_table(spark, tables_dir, "documents"), labels, ["junk", "toxicity"])
     return scored.withColumn("toxic", F.col("toxicity") >= toxicity.THRESHOLD)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold benchmark items."""
+    return decontaminate.leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
