@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklake.llm import decontaminate, html_text, language, mixing, quality, simhash, toxicity
+from ticklake.llm import decontaminate, html_text, language, lm_score, mixing, quality, simhash, toxicity
 from ticklake.session import ensure_checkpoint_dir
 
 #: Weights that the sources take in turn; words of the mix and most words of a source, as shares of what there is.
@@ -53,3 +53,9 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold benchmark items."""
     return decontaminate.leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely the words of every document are between their neighbours."""
+    ensure_checkpoint_dir(spark)
+    return lm_score.score(_table(spark, tables_dir, "documents"))
