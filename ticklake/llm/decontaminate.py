@@ -42,20 +42,18 @@ STRETCH = 2 * STRIDE
 MIN_COSINE = 0.5
 VERBATIM, REWORDED = 0.9, 0.6
 ANSWER_WORDS = 6
-CACHED_WORDS = 500_000
+MARKS = ".,;:!?\"()"
 
 
-class Features(dict):
-    """Word, without case and outer punctuation, to its hashed column."""
-
-    def __missing__(self, word: str) -> int:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = found = zlib.crc32(word.lower().strip(".,;:!?\"'()").encode()) % FEATURES
-        return found
-
-    def of(self, words: list[str]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+def columns(text: str | None, distinct: bool = False) -> np.ndarray:
+    """The hashed columns of a text's words, without case and punctuation, in order or once each."""
+    text = (text or "").lower()
+    for mark in MARKS:
+        text = text.replace(mark, " ")
+    words = text.encode().split()
+    if distinct:
+        words = list(set(words))
+    return np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % FEATURES
 
 
 def common_words(item: np.ndarray, stretch: np.ndarray) -> int:
@@ -75,10 +73,10 @@ def common_words(item: np.ndarray, stretch: np.ndarray) -> int:
 def inverse_frequencies(documents: DataFrame, text_col: str) -> np.ndarray:
     """The IDF weight of every column, from all documents."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        features, found, rows = Features(), np.zeros(FEATURES, np.int64), 0
+        found, rows = np.zeros(FEATURES, np.int64), 0
         for batch in batches:
             for text in batch["text"]:
-                found[features.of(list(set((text or "").split())))] += 1
+                found[columns(text, distinct=True)] += 1
             rows += len(batch)
         held = found.nonzero()[0]
         yield pd.DataFrame({"feature": np.append(held, -1), "n": np.append(found[held], rows)})
@@ -100,10 +98,9 @@ def latent_space(items: DataFrame, vocabulary: np.ndarray, idf: np.ndarray, rank
         def product(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             basis, vocabulary, idf = shared.value
             found = np.zeros_like(basis)
-            features = Features()
             for batch in batches:
                 for text in batch["text"]:
-                    row = _vector(features.of(text.split()), vocabulary, idf)
+                    row = _vector(columns(text), vocabulary, idf)
                     found += np.outer(row, row @ basis)
             yield pd.DataFrame({"part": [found.tobytes()]})
 
@@ -122,8 +119,7 @@ class Index:
     """One block of items, ready to search texts for."""
 
     def __init__(self, texts: list[str], idf: np.ndarray, space: np.ndarray, vocabulary: np.ndarray):
-        features = Features()
-        self.items = [features.of(t.split()) for t in texts]
+        self.items = [columns(t) for t in texts]
         latent = np.array([_vector(w, vocabulary, idf) for w in self.items]) @ space
         latent /= np.linalg.norm(latent, axis=1, keepdims=True) + 1e-12
         #: What one word adds to the dot product with each item; the last row is for words of no item.
@@ -174,7 +170,7 @@ def leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     """One row per document and benchmark item that it holds: ids, cosine and overlap."""
     spark = documents.sparkSession
     items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).where(
-        F.col("text").rlike(r"\S")).distinct()
+        F.col("text").rlike(r"[^\s.,;:!?\"()]")).distinct()
     kinds = {c: documents.schema[id_col].dataType if c == id_col else items.schema["item"].dataType for c in (id_col, item_col)}
     found = spark.createDataFrame([], ", ".join(f"`{c}` {t.simpleString()}" for c, t in kinds.items())
                                   + ", cosine double, overlap double")
@@ -185,7 +181,7 @@ def leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
         rows = some.orderBy("item", "text").collect()
         if not rows:
             continue
-        vocabulary = np.unique(np.concatenate([Features().of(r.text.split()) for r in rows]))
+        vocabulary = np.unique(np.concatenate([columns(r.text) for r in rows]))
         space = latent_space(some, vocabulary, idf, min(RANK, len(rows), len(vocabulary)))
         held = _search(documents, id_col, text_col, Index([r.text for r in rows], idf, space, vocabulary))
         names = spark.createDataFrame([(k, r.item) for k, r in enumerate(rows)], f"at int, of {kinds[item_col].simpleString()}")
@@ -198,7 +194,6 @@ def _search(documents: DataFrame, id_col: str, text_col: str, index: Index) -> D
 
     @F.pandas_udf("array<struct<item:int,cosine:double,overlap:double>>")
     def search(texts: pd.Series) -> pd.Series:
-        features = Features()
-        return pd.Series([shared.value.search(features.of((t or "").split())) for t in texts], dtype=object)
+        return pd.Series([shared.value.search(columns(t)) for t in texts], dtype=object)
 
     return documents.select(F.col(id_col).alias("id"), F.inline_outer(search(F.col(text_col)))).where("item is not null")
