@@ -1,4 +1,4 @@
-"""The library stays in Spark's JVM-side engine and keeps lineage on shared storage."""
+"""The market-data side of the library stays in Spark's JVM-side engine and keeps lineage on shared storage."""
 
 import pathlib
 import re
@@ -6,7 +6,8 @@ import re
 import ticklake
 
 PACKAGE = pathlib.Path(ticklake.__file__).parent
-SOURCES = {p.relative_to(PACKAGE).as_posix(): p.read_text() for p in PACKAGE.rglob("*.py")}
+SOURCES = {p.relative_to(PACKAGE).as_posix(): p.read_text() for p in PACKAGE.rglob("*.py")
+           if p.parent.name != "llm"}  # text operators may run Python on executors
 
 
 def _hits(pattern: str) -> list[str]:

@@ -16,7 +16,18 @@ NUMERIC_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 # Decimal text as a venue may quote a number: optional sign, digits with an
 # optional fraction, optional exponent.  No white space, no words.
-DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
+def parse_json(text: Column) -> Column:
+    """The variant of a text that is one JSON value and nothing else, or NULL.
+
+    Spark's parser stops after the first value.  Text behind it breaks either
+    the array or the object that the value is put in here.
+    """
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(in_array.isNotNull(), F.try_variant_get(in_object, "$.v", "variant"))
 
 
 def field(v: Column, path: str, type_: str = "variant") -> Column:

@@ -103,7 +103,8 @@ def product_round(a: Column, b: Column, ta: Column, tb: Column, power: Column, p
 
     wide = F.try_multiply(ta.try_cast("decimal(38,0)"), tb.try_cast("decimal(38,0)"))
     exact = F.concat(wide.cast("string"), F.lit("E"), power.cast("string")).try_cast(MONEY)
-    slow = F.round(exact, places).cast("double")
+    # Beyond the decimal's range a double has no digits left to round.
+    slow = F.coalesce(F.round(exact, places).cast("double"), a * b)
 
     bad = F.isnan(a) | F.isnan(b) | (F.abs(a) == float("inf")) | (F.abs(b) == float("inf"))
     return (

@@ -6,15 +6,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted event-time spellings, tried in this order on the whole text.
-EPOCH_MILLIS = r"^[0-9]{13}$"
-EPOCH_SECONDS = r"^[0-9]{10}$"
+EPOCH_MILLIS = r"^[0-9]{13}\z"
+EPOCH_SECONDS = r"^[0-9]{10}\z"
 ISO_8601 = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2})"
-    r"(\.([0-9]{1,9}))?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(\.([0-9]{1,9}))?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
 
-MILLIS_TEXT = "yyyy-MM-dd'T'HH:mm:ss.SSS"
-MICROS_TEXT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+DAY_MICROS = 86_400_000_000
+MILLIS, MICROS = 3, 6  # digits of a second's fraction
 
 
 def parse_event_time(text: Column) -> Column:
@@ -41,22 +41,23 @@ def parse_event_time(text: Column) -> Column:
     )
 
 
-def utc_wall_clock(ts: Column) -> Column:
-    """Shift an instant so that session-zone rendering shows its UTC wall clock."""
-    return F.to_utc_timestamp(ts, F.current_timezone())
-
-
-def utc_text(ts: Column, pattern: str) -> Column:
-    return F.date_format(utc_wall_clock(ts), pattern)
+def utc_date(ts: Column) -> Column:
+    """UTC calendar day, counted from the instant and so the same in every session zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(DAY_MICROS)).cast("int"))
 
 
-def utc_date(ts: Column) -> Column:
-    return F.to_date(utc_wall_clock(ts))
+def utc_text(ts: Column, digits: int) -> Column:
+    """``yyyy-MM-ddTHH:mm:ss.fraction`` in UTC, whatever the session zone."""
+    inside = F.pmod(F.unix_micros(ts), F.lit(DAY_MICROS))
+    part = lambda unit, size: F.lpad((F.floor(inside / F.lit(unit)) % size).cast("string"), 2, "0")
+    fraction = F.lpad(F.floor(inside % F.lit(1_000_000) / F.lit(10 ** (6 - digits))).cast("string"), digits, "0")
+    return F.concat(utc_date(ts).cast("string"), F.lit("T"), part(3_600_000_000, 24), F.lit(":"),
+                    part(60_000_000, 60), F.lit(":"), part(1_000_000, 60), F.lit("."), fraction)
 
 
 def iso_millis(text: Column) -> Column:
     """13-digit epoch milliseconds rewritten as UTC ISO text; other text unchanged."""
     return F.when(
         text.rlike(EPOCH_MILLIS),
-        utc_text(F.timestamp_millis(text.cast("long")), MILLIS_TEXT),
+        utc_text(F.timestamp_millis(text.cast("long")), MILLIS),
     ).otherwise(text)

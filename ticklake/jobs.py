@@ -441,7 +441,7 @@ def _run(query) -> None:
 def _topic_stream(spark: SparkSession, tables_dir: str):
     from ticklake.streaming import common as C
 
-    return C.topic_stream(spark, tables_dir, "market_events.parquet")
+    return C.table_stream(spark, tables_dir, "market_events", schemas.TOPIC_RECORD)
 
 
 def read_event_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -481,17 +481,19 @@ def stream_publish_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ticklake.streaming import ingest as SI
 
     root = work_dir(spark, "publish")
-    frames = C.file_stream(spark, tables_dir, schemas.FRAME, "exchange_frames.parquet")
+    frames = C.table_stream(spark, tables_dir, "exchange_frames", schemas.FRAME)
     _run(SI.start_publish(frames, root, available_now=True))
     return SI.read_published(spark, root)
 
 
 def stream_upsert_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The keyed upsert run as a stream; the newest record per id at the end."""
+    from ticklake.streaming import common as C
     from ticklake.streaming import upserts as SU
 
     root = work_dir(spark, "upsert")
-    _run(SU.start_upsert(SU.keyed_stream(spark, tables_dir, "keyed_messages.parquet"), root, available_now=True))
+    messages = C.table_stream(spark, tables_dir, "keyed_messages", schemas.KEYED_MESSAGE)
+    _run(SU.start_upsert(messages, root, available_now=True))
     return SU.read_upserts(spark, root)
 
 

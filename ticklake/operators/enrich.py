@@ -56,7 +56,7 @@ def trade_id(event_time: Column, exchange: Column, token: Column) -> Column:
     """
     return F.concat_ws(
         "#",
-        TF.utc_text(event_time, TF.MICROS_TEXT),
+        TF.utc_text(event_time, TF.MICROS),
         F.coalesce(F.lower(exchange), F.lit("")),
         token,
     )

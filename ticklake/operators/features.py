@@ -76,8 +76,10 @@ def series_index(series: DataFrame, symbol: str, order: Sequence[str], bucket_se
     before = Window.partitionBy(symbol).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select(symbol, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
     within = Window.partitionBy(symbol, "_bucket").orderBy(*order)
+    starts = starts.withColumnsRenamed({symbol: "_of", "_bucket": "_at"})
     return (
-        keyed.join(starts, [symbol, "_bucket"])
+        keyed.join(starts, F.col(symbol).eqNullSafe(F.col("_of")) & F.col("_bucket").eqNullSafe(F.col("_at")))
+        .drop("_of", "_at")
         .withColumn("_idx", F.col("_start") + F.row_number().over(within) - 1)
         .drop("_bucket", "_start")
     )

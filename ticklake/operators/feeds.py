@@ -135,7 +135,7 @@ def frame_units(frames: DataFrame) -> DataFrame:
     unit: the venue-specific lookups, then the number checks on their
     results, then the reason.
     """
-    parsed = frames.select("frame_id", "venue", F.try_parse_json("payload").alias("j"))
+    parsed = frames.select("frame_id", "venue", J.parse_json(F.col("payload")).alias("j"))
     units = parsed.select("frame_id", "venue", F.explode(_units(F.col("venue"))).alias("u")).select(
         "frame_id", "venue", "u.*"
     )

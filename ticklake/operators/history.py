@@ -48,8 +48,10 @@ def load_history(stored: DataFrame) -> DataFrame:
     """Stored items as typed history; items with a missing field or bad number skipped.
 
     NaN and infinities are numbers here; 'None', empty and other text are not.
+    The observation ``load_history`` counts the skipped items.
     """
     typed = _typed(stored)
+    typed = typed.observe("load_history", F.count_if(~kept(typed)).alias("skipped"))
     return typed.filter(kept(typed)).select(*HISTORY_COLUMNS)
 
 
@@ -63,9 +65,13 @@ def training_gate(stored: DataFrame, min_rows: int = 500) -> DataFrame:
 
 
 def trade_series(stored: DataFrame) -> DataFrame:
-    """History rows whose timestamp parses, with event_time and side_numeric."""
+    """History rows whose timestamp parses, with event_time and side_numeric.
+
+    The observation ``trade_series`` counts the rows whose time doesn't.
+    """
     history = FT.with_side_numeric(load_history(stored))
     timed = fence(history.withColumn("event_time", TF.parse_event_time(F.col("timestamp"))))
+    timed = timed.observe("trade_series", F.count_if(F.col("event_time").isNull()).alias("bad_times"))
     return timed.filter(F.col("event_time").isNotNull())
 
 

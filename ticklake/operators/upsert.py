@@ -19,14 +19,17 @@ ORDER = ("timestamp", "partition", "offset")
 
 def _canonical_number(text: Column) -> Column:
     """Shortest plain spelling of a JSON number: 17.0 and 1.7e1 are both 17."""
-    plain = F.when(text.rlike("[eE]"), text.try_cast("decimal(38,18)").cast("string")).otherwise(text)
-    trimmed = F.when(plain.contains("."), F.regexp_replace(F.regexp_replace(plain, "0+$", ""), r"\.$", "")).otherwise(plain)
+    value = text.try_cast("double")
+    exact = lambda kind: F.when(text.try_cast(kind).cast("double") == value, text.try_cast(kind).cast("string"))
+    spelled = F.coalesce(exact("decimal(38,18)"), exact("decimal(38,0)"), F.regexp_replace(text, r"\.0*(?=[eE])", ""))
+    plain = F.when(text.rlike("[eE]"), spelled).otherwise(text)
+    trimmed = F.when(plain.contains(".") & ~plain.rlike("[eE]"), F.regexp_replace(F.regexp_replace(plain, "0+$", ""), r"\.$", "")).otherwise(plain)
     return F.when(trimmed == "-0", F.lit("0")).otherwise(trimmed)
 
 
 def classify(messages: DataFrame) -> DataFrame:
     """Add ``id_json`` (the id as compact JSON) and ``reason`` (NULL when counted)."""
-    j = F.try_parse_json(F.col("value"))
+    j = J.parse_json(F.col("value"))
     id_v = J.field(j, "$.id")
     kind = J.kind(id_v)
     id_json = F.when(J.is_number_kind(kind), _canonical_number(J.field(id_v, "$", "string"))).otherwise(F.to_json(id_v))

@@ -14,9 +14,34 @@ from pyspark.sql import types as T
 from ticklake import schemas
 from ticklake.operators import enrich as E
 from ticklake.operators import feeds
+from ticklake.session import ensure_checkpoint_dir
 from ticklake.sources import tables, topic
 
-TRADE_PARTITIONING = ("trade_date", "symbol")
+TRADE_PARTITIONING = ("trade_date", "symbol_folder")
+
+
+def foldered(trades: DataFrame) -> DataFrame:
+    """Adds the folder name of a symbol.  The symbol itself stays a column, so an empty one isn't read back as NULL."""
+    return trades.withColumn("symbol_folder", F.concat(F.lit("s-"), F.col("symbol")))
+
+
+def add_rows(spark: SparkSession, rows: DataFrame, path: str, keys: tuple[str, ...],
+             partition_by: tuple[str, ...] = ()) -> None:
+    """Append the rows whose keys the table at ``path`` doesn't hold yet.
+
+    So storing an input again adds nothing, and rows of earlier inputs stay.
+    The rebalance hint lets adaptive execution split a hot folder over several
+    writers and merge thin ones.
+    """
+    if tables.path_exists(spark, path):
+        known = spark.read.schema(rows.schema).option("basePath", path).parquet(path).select(
+            *[F.col(k).alias(f"_{k}") for k in keys])
+        same = F.lit(True)
+        for k in keys:
+            same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
+        rows = rows.join(known, same, "left_anti")
+    writer = rows.hint("rebalance", *partition_by) if partition_by else rows
+    writer.write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
 def position_records(raw: DataFrame) -> DataFrame:
@@ -99,22 +124,9 @@ def row_counts(raw: DataFrame) -> DataFrame:
 
 
 def write_trade_table(trades: DataFrame, path: str) -> None:
-    """Store trades by trade_date and symbol.
-
-    Only the (trade_date, symbol) folders present in ``trades`` are replaced,
-    so writing the same input again leaves the same content and other days and
-    symbols are untouched.  The rebalance hint lets adaptive execution split
-    a hot symbol-day over several writers and merge thin ones, instead of
-    sending each folder's rows to one task.
-    """
-    (
-        trades.select(*schemas.TRADE_COLUMNS)
-        .hint("rebalance", *TRADE_PARTITIONING)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*TRADE_PARTITIONING)
-        .parquet(path)
-    )
+    """Add trades to the table, stored by day and symbol."""
+    rows = foldered(trades.select(*schemas.TRADE_COLUMNS))
+    add_rows(trades.sparkSession, rows, path, ("trade_date", "trade_id"), TRADE_PARTITIONING)
 
 
 def read_trade_table(spark: SparkSession, path: str) -> DataFrame:
@@ -134,16 +146,14 @@ def read_trade_table(spark: SparkSession, path: str) -> DataFrame:
 def write_trades(spark: SparkSession, raw: DataFrame, table_path: str, rejects_path: str) -> DataFrame:
     """Decode, enrich and store every distinct record; return the table's content.
 
-    Decode rejects and bad-time records go to ``rejects_path``.  The decoded
-    set is computed once and written twice from a checkpoint-free persisted
-    copy, so the topic is read and shuffled once.
+    Decode rejects and bad-time records go to ``rejects_path``.  The classified
+    records are checkpointed to shared storage, so the topic is read and
+    decoded once and no executor has to hold it.
     """
-    classified = classify(topic.distinct_records(raw).select("partition", "offset", "value")).persist()
-    try:
-        write_trade_table(trades_of(classified), table_path)
-        rejects_of(classified).write.mode("overwrite").parquet(rejects_path)
-    finally:
-        classified.unpersist()
+    ensure_checkpoint_dir(spark)
+    classified = classify(topic.distinct_records(raw)).checkpoint()
+    write_trade_table(trades_of(classified), table_path)
+    add_rows(spark, rejects_of(classified), rejects_path, ("partition", "offset"))
     return read_trade_table(spark, table_path)
 
 
@@ -177,24 +187,15 @@ def store_frame_trades(spark: SparkSession, frames: DataFrame, table_path: str,
     ``rejects_path`` with their reasons.  Frames are parsed once: the units
     feed both the trades and the rejects.
     """
-    units = feeds.frame_units(frames).persist()
-    trades = enrich_feed(feeds.feed_of(units)).persist()
-    try:
-        stored = trades.filter(F.col("reason").isNull()).select(*FRAME_TRADE_COLUMNS)
-        (
-            stored.hint("rebalance", *TRADE_PARTITIONING)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*TRADE_PARTITIONING)
-            .parquet(table_path)
-        )
-        bad_times = trades.filter(F.col("reason").isNotNull()).select(
-            "frame_id", F.col("exchange").alias("venue"), "outer_pos", "inner_pos", "reason"
-        )
-        feeds.rejects_of(units).unionByName(bad_times).write.mode("overwrite").parquet(rejects_path)
-    finally:
-        trades.unpersist()
-        units.unpersist()
+    ensure_checkpoint_dir(spark)
+    units = feeds.frame_units(frames).checkpoint()
+    trades = enrich_feed(feeds.feed_of(units))
+    stored = foldered(trades.filter(F.col("reason").isNull()).select(*FRAME_TRADE_COLUMNS))
+    add_rows(spark, stored, table_path, ("trade_date", "trade_id"), TRADE_PARTITIONING)
+    bad_times = trades.filter(F.col("reason").isNotNull()).select(
+        "frame_id", F.col("exchange").alias("venue"), "outer_pos", "inner_pos", "reason"
+    )
+    add_rows(spark, feeds.rejects_of(units).unionByName(bad_times), rejects_path, ("frame_id", "outer_pos", "inner_pos"))
     if not tables.path_exists(spark, table_path):
         return spark.createDataFrame([], schemas.FRAME_TRADE)
     return spark.read.schema(schemas.FRAME_TRADE).option("basePath", table_path).parquet(table_path).select(*FRAME_TRADE_COLUMNS)

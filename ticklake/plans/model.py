@@ -129,7 +129,13 @@ def pipeline(params: GbtParams = GbtParams()) -> Pipeline:
 
 
 def fit(train: DataFrame, params: GbtParams = GbtParams()) -> PipelineModel:
-    """Fit on a fixed layout of the training rows, so the fit does not depend on row order."""
+    """Fit on a fixed layout of the training rows, so the fit does not depend on row order.
+
+    Rows with an infinite input or label can't be scaled and are left out of
+    the fit; the observation ``fit_rows`` counts them.
+    """
+    finite = F.forall(F.array(*INPUTS, "label"), lambda x: F.abs(x) < float("inf"))
+    train = train.observe("fit_rows", F.count("*").alias("given"), F.count_if(~finite).alias("infinite")).where(finite)
     n = params.partitions or int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     laid_out = train.repartition(n, "trade_id").sortWithinPartitions("trade_id")
     return pipeline(params).fit(laid_out)

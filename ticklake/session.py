@@ -34,6 +34,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let JSON objects repeat a key, as senders do; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, under the shared folder."""
     return f"{shared_root(spark)}/ticklake/{name}-{uuid.uuid4().hex[:12]}"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ticklake import schemas
+from ticklake.session import accept_repeated_keys
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -15,6 +16,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a table is stored as a folder of part files."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType, spread: bool = True) -> DataFrame:
     """Parquet at ``path`` with ``schema``; zero rows with that schema if absent.
 
@@ -39,20 +47,23 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def market_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed topic; its jobs start with the shuffle that removes landed copies."""
+    accept_repeated_keys(spark)
     return read_parquet(spark, table_path(tables_dir, "market_events"), schemas.TOPIC_RECORD, spread=False)
 
 
 def exchange_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    accept_repeated_keys(spark)
     return read_parquet(spark, table_path(tables_dir, "exchange_frames"), schemas.FRAME)
 
 
 def market_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_parquet(spark, table_path(tables_dir, "market_trades"), schemas.STORED_TRADE)
+    return read_parquet(spark, table_path(tables_dir, "market_trades"), schemas.STORED_TRADE, spread=False)
 
 
 def price_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_parquet(spark, table_path(tables_dir, "price_predictions"), schemas.STORED_PREDICTION)
+    return read_parquet(spark, table_path(tables_dir, "price_predictions"), schemas.STORED_PREDICTION, spread=False)
 
 
 def keyed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    accept_repeated_keys(spark)
     return read_parquet(spark, table_path(tables_dir, "keyed_messages"), schemas.KEYED_MESSAGE)

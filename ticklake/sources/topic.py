@@ -17,24 +17,16 @@ from ticklake.operators.staging import fence
 POSITION = ("partition", "offset")
 
 # Bare non-finite number tokens that JSON readers of the topic accept.
-_NON_FINITE_TOKEN = r"(?<=[:\[,])(\s*)(-?Infinity|NaN)(?=\s*[,\]}])"
+_NON_FINITE_TOKEN = r"((?<=[:\[,])\s*|^\s*)(-?Infinity|NaN)(?=\s*(?:[,\]}]|\z))"
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per topic position: key and value as UTF-8 text, broker time.
+    """One row per topic position, with the value as landed.
 
-    The rows of a position are copies, so any one of them stands for all.
+    The rows of a position are copies, so distinct rows are distinct records,
+    which hashes without a sort.
     """
-    return (
-        records.dropDuplicates(list(POSITION))
-        .select(
-            "partition",
-            "offset",
-            F.col("key").cast("string").alias("key"),
-            F.col("value").cast("string").alias("value"),
-            F.col("timestamp").alias("broker_time"),
-        )
-    )
+    return records.select(*POSITION, "value").distinct()
 
 
 def decode(records: DataFrame) -> DataFrame:
@@ -62,7 +54,7 @@ def decode(records: DataFrame) -> DataFrame:
     parsed = records.select(
         *[c for c in records.columns if c != "value"],
         text.alias("value_text"),
-        F.when(valid, F.try_parse_json(plain)).alias("_j"),
+        F.when(valid, J.parse_json(plain)).alias("_j"),
         F.from_json(text, schemas.EVENT).alias("_e"),
     )
     j = F.col("_j")
