@@ -107,6 +107,22 @@ def test_decontamination_finds_exact_and_reworded_items(spark):
     assert decontaminate.leaks(docs, bench.limit(0)).count() == 0
 
 
+def test_decontamination_finds_short_long_and_reworded_items(spark):
+    draw = np.random.default_rng(4)
+    items = [prose(2_000 + i, n) for i, n in enumerate([8, 15, 40, 60, 160, 200, 400] * 6)]
+
+    def reworded(text, share):
+        words = text.split()
+        lost = draw.permutation(len(words) - 6)[: int((1 - share) * len(words))]
+        return " ".join("other" + WORDS[i] if i in lost else w for i, w in enumerate(words))
+
+    texts = [f"{prose(i, 90)} {reworded(t, share)} {prose(i + 50, 70)}" for share in (1, 0.7, 0.62) for i, t in enumerate(items)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in decontaminate.leaks(docs, bench).collect()}
+    assert got == {(i, i % len(items)) for i in range(len(texts))}
+
+
 def test_common_words_is_the_longest_common_subsequence():
     assert decontaminate.common_words(np.array([1, 2, 3, 4, 2]), np.array([2, 9, 4, 1, 2, 3, 2])) == 4
 

@@ -3,14 +3,17 @@
 Benchmark items and stretches of documents are compared as TF-IDF vectors in a
 latent space, which a randomised singular value decomposition finds from the
 items: each step multiplies by the items' matrix where its rows lie, and only
-the narrow products are added up.  A stretch whose cosine to an item reaches
-``MIN_COSINE`` is a candidate.  Candidates are then read word by word: a
-document holds an item if their longest common subsequence covers nearly all of
-it, or most of it together with its answer, the words it ends with.  So
-reworded passages are found too.
-
-All words of all documents are searched, in overlapping stretches of
-``STRETCH`` words.  Words are hashed to ``FEATURES`` columns, and their document
+the narrow products are added up.  A document holds an item if their longest
+common subsequence covers nearly all of it, or most of it together with its
+answer, the words it ends with.  So reworded passages are found too.
+
+That rule sets a least dot product for every item, and rare words of which at
+least one must be there.  Places that reach both are candidates and are read
+word by word, so none that the rule accepts is passed over, however long the
+item is.
+
+All words of all documents are searched, in overlapping stretches that are
+``STRETCH`` words longer than twice the item.  Words are hashed to ``FEATURES`` columns, and their document
 frequencies come from the whole table.  Items are taken in blocks of at most
 about ``BLOCK``, with one pass over the documents a block, so what is broadcast
 has a fixed bound.
@@ -35,11 +38,9 @@ from pyspark.sql import functions as F
 
 FEATURES = 1 << 18
 BLOCK = 250
-RANK = 256
 POWER_STEPS = 2
 STRIDE = 16
 STRETCH = 2 * STRIDE
-MIN_COSINE = 0.5
 VERBATIM, REWORDED = 0.9, 0.6
 ANSWER_WORDS = 6
 MARKS = ".,;:!?\"()"
@@ -115,6 +116,34 @@ def _vector(words: np.ndarray, vocabulary: np.ndarray, idf: np.ndarray) -> np.nd
     return row / np.linalg.norm(row)
 
 
+def fewest(length: int, share: float) -> int:
+    """The smallest number of words that is at least ``share`` of ``length``."""
+    return int((np.arange(length + 1) / length < share).sum())
+
+
+def least_product(adds: np.ndarray) -> float:
+    """The smallest dot product with an item that a text holding it can have, from what each item word adds."""
+    n = len(adds)
+    answer, rest = adds[-ANSWER_WORDS:], np.sort(adds[:-ANSWER_WORDS])
+    reworded = answer.sum() + rest[: max(0, fewest(n, REWORDED) - ANSWER_WORDS)].sum()
+    return min(reworded, np.sort(adds)[: fewest(n, VERBATIM)].sum())
+
+
+def key_words(item: np.ndarray, idf: np.ndarray) -> set[int]:
+    """Rare words of an item; every text that holds the item has one of them."""
+    rare, answer = item[np.argsort(-idf[item], kind="stable")], item[-ANSWER_WORDS:]
+    missing = len(item) - fewest(len(item), VERBATIM)
+    return {*rare[: missing + 1].tolist(), int(answer[idf[answer].argmax()])}
+
+
+def overlap(item: np.ndarray, stretch: np.ndarray) -> float:
+    """The share of an item that a stretch holds, or 0 if that isn't enough."""
+    share = common_words(item, stretch) / len(item)
+    answer = item[-ANSWER_WORDS:]
+    held = share >= VERBATIM or share >= REWORDED and common_words(answer, stretch) == len(answer)
+    return share if held else 0.0
+
+
 class Index:
     """One block of items, ready to search texts for."""
 
@@ -126,44 +155,62 @@ class Index:
         self.adds = np.vstack([(space * idf[vocabulary, None]) @ latent.T, np.zeros(len(texts))]).astype(np.float32)
         self.row = np.full(FEATURES, len(vocabulary))
         self.row[vocabulary] = np.arange(len(vocabulary))
-        self.energy = (idf**2).astype(np.float32)
-        self.known = np.where(self.row < len(vocabulary), self.energy, 0).astype(np.float32)
-
-    def candidates(self, words: np.ndarray) -> Iterator[tuple[int, int, float]]:
-        """(first word, item, cosine) of the stretches close to an item."""
-        n = max(2, -(-len(words) // STRIDE))
-        padded = np.full(n * STRIDE, -1)
-        padded[: len(words)] = words
-
-        def sums(values: np.ndarray) -> np.ndarray:
-            by = np.where(padded >= 0, values[padded], 0).reshape(n, STRIDE).sum(1)
-            return by[:-1] + by[1:]
-
-        total = sums(self.energy)
-        # A stretch's known words bound its cosine, so most stretches need no projection.
-        near = np.flatnonzero(sums(self.known) >= MIN_COSINE**2 * total)
-        rows = np.where(padded >= 0, self.row[padded], len(self.adds) - 1)
-        for at in range(0, len(near), 256):
-            some = near[at : at + 256]
-            cosine = self.adds[rows[some[:, None] * STRIDE + np.arange(STRETCH)]].sum(1)
-            cosine /= np.sqrt(total[some])[:, None] + 1e-9
-            for i, item in zip(*np.nonzero(cosine >= MIN_COSINE)):
-                yield int(some[i]) * STRIDE, int(item), float(cosine[i, item])
+        self.idf = idf
+        # The margin covers rounding.
+        self.least = np.array([0.999 * least_product(self.adds[self.row[w], k]) for k, w in enumerate(self.items)])
+        self.reach = np.array([STRETCH + 2 * len(w) for w in self.items])
+        self.keyed: dict[int, list[int]] = {}
+        for k, item in enumerate(self.items):
+            for w in key_words(item, idf):
+                self.keyed.setdefault(w, []).append(k)
+        self.is_key = np.zeros(FEATURES, bool)
+        self.is_key[list(self.keyed)] = True
+
+    def candidates(self, words: np.ndarray) -> Iterator[tuple[int, int]]:
+        """(place of a key word, item) wherever the words around are close enough to the item."""
+        at = np.flatnonzero(self.is_key[words])
+        pairs = np.array([(p, k) for p, w in zip(at.tolist(), words[at].tolist()) for k in self.keyed[w]]).reshape(-1, 2)
+        rows = self.row[words] if len(pairs) else None
+        for first in range(0, len(pairs), 256):
+            place, item = pairs[first : first + 256].T
+            start = np.maximum(place - self.reach[item], 0)
+            width = np.minimum(place + self.reach[item], len(words)) - start
+            offset = np.cumsum(width) - width
+            around = np.arange(width.sum()) + np.repeat(start - offset, width)
+            product = np.add.reduceat(self.adds[rows[around], np.repeat(item, width)], offset)
+            near = product >= self.least[item]
+            yield from zip(place[near].tolist(), item[near].tolist())
 
     def search(self, words: np.ndarray) -> list[dict]:
         """The items that a text holds, each with its best cosine and overlap."""
         found: dict[int, dict] = {}
-        for start, k, cosine in self.candidates(words):
-            item = self.items[k]
-            stretch = words[max(0, start - len(item)) : start + STRETCH + len(item)]
-            overlap = common_words(item, stretch) / len(item)
-            answer = item[-ANSWER_WORDS:]
-            answered = common_words(answer, stretch) == len(answer)
-            if overlap >= VERBATIM or overlap >= REWORDED and answered:
-                best = found.get(k, {"overlap": 0.0, "cosine": 0.0})
-                found[k] = {"item": k, "cosine": max(cosine, best["cosine"]), "overlap": max(overlap, best["overlap"])}
+        read = set()
+        for place, k in self.candidates(words):
+            item, n = self.items[k], len(self.items[k])
+            # A stretch can't hold more than the text around it, which is read first.
+            if not overlap(item, words[max(0, place - self.reach[k]) : place + self.reach[k]]):
+                continue
+            first = max(0, place - n - STRETCH + 1)
+            for start in range(-(-first // STRIDE) * STRIDE, min(place + n + 1, len(words)), STRIDE):
+                if (k, start) in read:
+                    continue
+                read.add((k, start))
+                stretch = words[max(0, start - n) : start + STRETCH + n]
+                if share := overlap(item, stretch):
+                    best = found.get(k, {"overlap": 0.0, "cosine": 0.0})
+                    found[k] = {"item": k, "cosine": max(self.cosine(k, stretch), best["cosine"]),
+                                "overlap": max(share, best["overlap"])}
         return list(found.values())
 
+    def cosine(self, k: int, stretch: np.ndarray) -> float:
+        """Cosine between an item and the run of as many words in a stretch that has most in common with it."""
+        n = min(len(self.items[k]), len(stretch))
+        sums = np.append(0, np.cumsum(self.adds[self.row[stretch], k], dtype=float))
+        products = sums[n:] - sums[:-n]
+        at = int(products.argmax())
+        run, times = np.unique(stretch[at : at + n], return_counts=True)
+        return float(products[at] / np.linalg.norm(times * self.idf[run]))
+
 
 def leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
@@ -182,7 +229,7 @@ def leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
         if not rows:
             continue
         vocabulary = np.unique(np.concatenate([columns(r.text) for r in rows]))
-        space = latent_space(some, vocabulary, idf, min(RANK, len(rows), len(vocabulary)))
+        space = latent_space(some, vocabulary, idf, min(len(rows), len(vocabulary)))
         held = _search(documents, id_col, text_col, Index([r.text for r in rows], idf, space, vocabulary))
         names = spark.createDataFrame([(k, r.item) for k, r in enumerate(rows)], f"at int, of {kinds[item_col].simpleString()}")
         found = found.union(held.join(F.broadcast(names), F.col("item") == F.col("at")).select("id", "of", "cosine", "overlap"))
