@@ -49,6 +49,17 @@ def test_quality_removes_shared_lines_but_keeps_copies(spark):
     assert all(shared not in t for t in clean.values()) and clean[100] == rows[30][1]
 
 
+def test_quality_removes_menus_and_lines_that_copies_share(spark):
+    menu = "Home of the site\nAll about us\nWrite to us"
+    rows = [(i, f"{prose(i, 20)}\n{menu}", "h") for i in range(30)]
+    rows += [(100 + i, f"{prose(900)}\nAll about us\n{prose(901)}", "h") for i in range(60)]
+    docs = spark.createDataFrame(rows + rows[:1], "doc_id long, text string, source string")
+    clean = quality.clean(docs).collect()
+    assert len(clean) == 91 and {r.text for r in clean if r.doc_id < 100} == {prose(i, 20) for i in range(30)}
+    assert {r.text for r in clean if r.doc_id >= 100} == {f"{prose(900)}\n{prose(901)}"}
+    assert {r.removed_chars for r in quality.judge(docs).collect()} == {len(menu) - 2, len("All about us")}
+
+
 def test_url_rules_and_listed_pages(spark):
     urls = ["http://A.net/x/?utm_source=f#t", "https://www.a.net/x", "http://a.net/y", None, "no scheme", "http://sub.good.org/de/1", "http://good.org"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")

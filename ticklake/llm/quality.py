@@ -2,11 +2,10 @@
 
 Base rules look at one document alone: too few words, or too many words inside
 repeated five-word windows.  The corpus rule looks at lines.  A normalised line
-that many documents of one host share, each time between other neighbours, is
-page furniture: it is removed, and a document left with too little text
-is rejected.  Lines of copied documents keep their neighbours, so a group of
-copies isn't mistaken for furniture; removing copies is a near-duplicate
-operator's work.
+that documents of one host hold in many different surroundings is page
+furniture: it is removed, and a document left with too little text is rejected.
+Exact copies of a document count as one surrounding, so a group of them isn't
+mistaken for furniture; removing copies is a near-duplicate operator's work.
 
 Defined results for odd rows: a null text counts as empty and fails the base
 rules; a null host is a host of its own; repeated rows are judged alike, each
@@ -16,7 +15,7 @@ ignored by ``judge`` and passed through by ``clean``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticklake.llm import text as T
@@ -105,35 +104,47 @@ def furniture(documents: DataFrame, id_col: str, text_col: str, host_col: str,
               max_docs: int = MAX_DOCS_PER_HOST) -> DataFrame:
     """Per document the lines to remove: doc, body, host, line hashes and their length.
 
-    A line goes if more than ``max_docs`` documents of its host hold it and
-    most of them hold it between different neighbouring lines.  Every
-    aggregation is combined before its shuffle, so a line or a host that fills
-    a third of the table adds one row per task and group.
+    A line goes if documents of its host hold it in more than ``max_docs``
+    different surroundings.  These are the nearest lines before and after it
+    that at most ``max_docs`` documents hold, so the lines of a menu don't
+    shield each other.  Every aggregation is combined before its shuffle, so a
+    line or a host that fills a third of the table adds one row per task and
+    group.
     """
     lines = F.filter(F.split(F.coalesce(F.col(text_col), F.lit("")), "\n"), T.has_word)
-    hashes = F.transform(lines, lambda x: F.struct(
-        F.xxhash64(normalised(x)).alias("line"), F.length(x).cast("long").alias("chars")))
-    placed = T.bind(hashes, lambda s: F.transform(s, lambda x, i: F.struct(
-        x["line"].alias("line"), x["chars"].alias("chars"),
-        F.xxhash64(F.get(s, i - 1)["line"], F.get(s, i + 1)["line"]).alias("around"))))
+    placed = F.transform(lines, lambda x, i: F.struct(
+        i.alias("at"), F.xxhash64(normalised(x)).alias("line"), F.length(x).cast("long").alias("chars")))
+    doc = ["doc", "body", "host"]
     held = (
-        documents.select(*_keys(id_col, text_col, host_col), F.explode_outer(placed).alias("at"))
-        .where("at is not null")  # explode would compute the lines once more to skip empty texts
-        .groupBy("doc", "body", "host", "at.line")
-        .agg(F.sum("at.chars").alias("chars"), F.min("at.around").alias("around"))
-        .where("chars > 0 and around is not null")  # both columns in both uses below, so one shuffle serves them
+        documents.select(*_keys(id_col, text_col, host_col), F.explode_outer(placed).alias("placed"))
+        .where("placed is not null")  # explode would compute the lines once more to skip empty texts
+        .select(*doc, "placed.*").distinct()
     )
     frequent = (
-        held.groupBy("host", "line", "around").agg(F.count("*").alias("docs"))
-        .groupBy("host", "line").agg(F.sum("docs").alias("docs"), F.count("*").alias("places"))
-        .where((F.col("docs") > max_docs) & (2 * F.col("places") > F.col("docs")))
-        .select(F.col("host").alias("at_host"), F.col("line").alias("at_line"))
+        held.select(*doc, "line").distinct().groupBy("host", "line").agg(F.count("*").alias("docs"))
+        .where(F.col("docs") > max_docs).select(F.col("host").alias("at_host"), F.col("line").alias("at_line"))
     )
-    return (
-        held.join(frequent, F.col("host").eqNullSafe(F.col("at_host")) & (F.col("line") == F.col("at_line")))
-        .groupBy("doc", "body", "host")
-        .agg(F.sum("chars").alias("removed_chars"), F.collect_set("line").alias("removed_lines"))
+
+    def among(rows: DataFrame, chosen: DataFrame, how: str) -> DataFrame:
+        return rows.join(chosen, F.col("host").eqNullSafe(F.col("at_host")) & (F.col("line") == F.col("at_line")), how)
+
+    def nearest(order: Column) -> Column:
+        rows = Window.partitionBy(*doc).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.last(F.when(F.col("at_line").isNull(), F.col("line")), ignorenulls=True).over(rows)
+
+    shared = (
+        among(held, frequent, "left")
+        .select(*doc, "line", "chars", "at_line", nearest(F.asc("at")).alias("before"), nearest(F.desc("at")).alias("after"))
+        .where("at_line is not null")
+        .groupBy(*doc, "line").agg(F.sum("chars").alias("chars"), F.min(F.struct("before", "after")).alias("around"))
+    )
+    furnishing = (
+        shared.select("host", "line", "around").distinct()
+        .groupBy("host", "line").agg(F.count("*").alias("places")).where(F.col("places") > max_docs)
+        .select(F.col("host").alias("at_host"), F.col("line").alias("at_line"))
     )
+    return among(shared, furnishing, "inner").groupBy(*doc).agg(
+        F.sum("chars").alias("removed_chars"), F.collect_set("line").alias("removed_lines"))
 
 
 def _same(left: DataFrame, right: DataFrame) -> Column:
