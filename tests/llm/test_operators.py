@@ -191,6 +191,14 @@ def test_language_model_prefers_running_text(spark):
     assert (got[12].n_tokens, got[12].log_likelihood, got[12].mean_log_likelihood) == (0, 0.0, None)
 
 
+def test_language_model_masks_every_word_once(spark):
+    docs = spark.createDataFrame([(prose(i, 50),) for i in range(20)] + [(None,)], "text string")
+    rows = [np.frombuffer(r.tokens, np.int16) for r in lm_score.packed_tokens(docs, "text", []).collect()]
+    places = [np.sort(np.concatenate([lm_score.masked(t, k) for k in range(lm_score.ROUNDS)])) for t in rows]
+    assert all((p + lm_score.SIDE == np.flatnonzero(t)).all() for p, t in zip(places, rows))
+    assert sum(map(len, places)) >= 20 * 50
+
+
 def test_empty_tables(spark, odd_rows):
     ensure_checkpoint_dir(spark)
     none = odd_rows.limit(0)

@@ -10,11 +10,10 @@ the others share hashed ones.  Tokens are dealt to classes, and the network
 predicts the class first and then the token in it, which costs two short
 softmaxes instead of one long one.
 
-Every ``EVERY``-th word of the running text of all documents is a training
-example, so what the model learns from grows with the table.  The examples are
-written to the shared checkpoint folder once.  In each of ``ROUNDS`` rounds
-every partition trains a copy of the network on its examples, and the copies
-are averaged, weighted by examples.
+Every word of all documents is masked once in training.  The documents' tokens
+are written to the shared checkpoint folder once.  Each of ``ROUNDS`` rounds
+masks its own share of them: every partition trains a copy of the network, and
+the copies are averaged, weighted by masked tokens.
 
 Defined results for odd rows: a null or empty text has no words, the sum 0 and
 a null mean; repeated rows are scored alike; an empty table gives an empty
@@ -37,11 +36,11 @@ TOKENS = CLASSES * PER_CLASS
 KNOWN = 3 * TOKENS // 4
 SIDE = 2
 WIDTH = 32
-EVERY = 16
 ROUNDS = 3
 BATCH = 512
 RATE = 0.1
 CHUNK = 1 << 14
+PACKED = 1 << 20
 HELD_WORDS = 500_000
 MERGE_TASKS = 16
 
@@ -164,26 +163,31 @@ def frequent_words(documents: DataFrame, text_col: str) -> list[str]:
     return [r.word for r in total.orderBy(F.desc("n"), "word").limit(KNOWN).collect()]
 
 
-def examples(documents: DataFrame, text_col: str, known: list[str]) -> DataFrame:
-    """Training examples: the neighbours and the masked token of every ``EVERY``-th word, many to a row."""
-    def take(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens, passed = Tokens(known), 0
+def packed_tokens(documents: DataFrame, text_col: str, known: list[str]) -> DataFrame:
+    """The tokens of all documents with the edges of each, about ``PACKED`` to a row."""
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tokens, held, size = Tokens(known), [], 0
         for batch in batches:
-            rows = []
             for text in batch["text"]:
-                found = tokens.of(text)
-                n = len(found) - 2 * SIDE
-                near, masked = windows(found, np.arange(-passed % EVERY, n, EVERY))
-                rows.append(np.column_stack([near, masked]).astype(np.int16))
-                passed += n
-            yield pd.DataFrame({"windows": [np.concatenate(rows).tobytes()]})
+                held.append(tokens.of(text).astype(np.int16))
+                size += len(held[-1])
+                if size >= PACKED:
+                    yield pd.DataFrame({"tokens": [np.concatenate(held).tobytes()]})
+                    held, size = [], 0
+        if held:
+            yield pd.DataFrame({"tokens": [np.concatenate(held).tobytes()]})
 
-    return documents.select(F.col(text_col).alias("text")).mapInPandas(take, "windows binary")
+    return documents.select(F.col(text_col).alias("text")).mapInPandas(pack, "tokens binary")
 
 
-def fit(windows_table: DataFrame) -> Network:
+def masked(tokens: np.ndarray, turn: int) -> np.ndarray:
+    """The places, as ``windows`` takes them, that a round masks; all rounds together mask every token once."""
+    return np.flatnonzero(tokens)[turn::ROUNDS] - SIDE
+
+
+def fit(packed: DataFrame) -> Network:
     """The network after all rounds of local training and averaging."""
-    context = windows_table.sparkSession.sparkContext
+    context = packed.sparkSession.sparkContext
     network = Network()
     for turn in range(ROUNDS):
         start = context.broadcast(network.flat())
@@ -192,13 +196,12 @@ def fit(windows_table: DataFrame) -> Network:
             own, seen, draw = Network().load(start.value), 0, np.random.default_rng(turn)
             squares = [np.full_like(w, 1e-4) for w in own.weights()]
             for batch in batches:
-                for packed in batch["windows"]:
-                    rows = np.frombuffer(packed, np.int16).reshape(-1, 2 * SIDE + 1).astype(np.int64)
-                    rows = draw.permutation(rows)
-                    for at in range(0, len(rows), BATCH):
-                        some = rows[at : at + BATCH]
-                        own.train(some[:, :-1], some[:, -1], squares)
-                    seen += len(rows)
+                for row in batch["tokens"]:
+                    tokens = np.frombuffer(row, np.int16).astype(np.int64)
+                    places = draw.permutation(masked(tokens, turn))
+                    for at in range(0, len(places), BATCH):
+                        own.train(*windows(tokens, places[at : at + BATCH]), squares)
+                    seen += len(places)
             if seen:
                 yield pd.DataFrame({"n": [seen], "weights": [own.flat().tobytes()]})
 
@@ -211,7 +214,7 @@ def fit(windows_table: DataFrame) -> Network:
             if seen:
                 yield pd.DataFrame({"n": [seen], "weights": [(total / seen).astype(np.float32).tobytes()]})
 
-        copies = windows_table.mapInPandas(learn, "n long, weights binary").repartition(MERGE_TASKS)
+        copies = packed.mapInPandas(learn, "n long, weights binary").repartition(MERGE_TASKS)
         parts = copies.mapInPandas(merge, "n long, weights binary").collect()
         if parts:
             network.load(np.average([np.frombuffer(r.weights, np.float32) for r in parts], 0, [r.n for r in parts]))
@@ -221,7 +224,7 @@ def fit(windows_table: DataFrame) -> Network:
 def score(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, ``n_tokens``, summed ``log_likelihood`` and its mean per token."""
     known = frequent_words(documents, text_col)
-    network = fit(examples(documents, text_col, known).checkpoint())
+    network = fit(packed_tokens(documents, text_col, known).checkpoint())
     shared = documents.sparkSession.sparkContext.broadcast((known, network))
 
     @F.pandas_udf("n_tokens long, log_likelihood double")
