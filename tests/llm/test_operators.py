@@ -191,6 +191,19 @@ def test_language_model_prefers_running_text(spark):
     assert (got[12].n_tokens, got[12].log_likelihood, got[12].mean_log_likelihood) == (0, 0.0, None)
 
 
+def test_language_model_tells_rare_words_from_random_letters(spark):
+    ensure_checkpoint_dir(spark)
+    draw = np.random.default_rng(2)
+    parts = ["than", "ing", "re", "ble", "ton", "est", "mo", "der"]  # made up, as are the words of them
+    words = ["".join(draw.choice(parts, 5)) for _ in range(3_000)]
+    rows = [(i, " ".join(draw.choice(words, 300))) for i in range(100)]
+    rows += [(1_000, f"{words[0]} tonmoderemobleest {words[1]}"), (1_001, f"{words[0]} xqzvkjwphfyucqxzk {words[1]}")]
+    got = {r.doc_id: r for r in lm_score.score(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[1_000].log_likelihood > got[1_001].log_likelihood + 5 and got[1_000].n_tokens == 3
+    tokens = lm_score.Tokens([" the", "re", " "])
+    assert len({tuple(tokens[w]) for w in ["there", "the", "re", "thé", "qz", "zq", *WORDS]}) == 6 + len(set(WORDS))
+
+
 def test_language_model_masks_every_word_once(spark):
     docs = spark.createDataFrame([(prose(i, 50),) for i in range(20)] + [(None,)], "text string")
     rows = [np.frombuffer(r.tokens, np.int16) for r in lm_score.packed_tokens(docs, "text", []).collect()]

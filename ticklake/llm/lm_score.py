@@ -1,12 +1,14 @@
 """Language-model scores by masked pseudo-likelihood.
 
-A small network sees the two words on either side of a masked one and predicts
-it.  A document's score is the sum, over all its words, of the log-probability
-of the word given its neighbours.  Fluent text scores high, shuffled words and
+A small network sees the two tokens on either side of a masked one and predicts
+it.  A document's score is the sum, over all its tokens, of the log-probability
+of the token given its neighbours.  Fluent text scores high, shuffled words and
 junk score low.
 
-The ``KNOWN`` most frequent words of the whole table have tokens of their own,
-the others share hashed ones.  Tokens are dealt to classes, and the network
+Tokens are pieces of words.  The ``KNOWN`` most useful ones, whole frequent words
+among them, come from the counts of all words of the whole table; what they
+don't cover is spelled in bytes.  So every word has tokens that no other word
+has.  Tokens are dealt to classes, and the network
 predicts the class first and then the token in it, which costs two short
 softmaxes instead of one long one.
 
@@ -22,9 +24,9 @@ result.  Extra columns are ignored.
 
 from __future__ import annotations
 
-import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -40,6 +42,7 @@ ROUNDS = 3
 BATCH = 512
 RATE = 0.1
 CHUNK = 1 << 14
+PIECE_CHARS = 6
 PACKED = 1 << 20
 HELD_WORDS = 500_000
 MERGE_TASKS = 16
@@ -50,24 +53,38 @@ def plain_words(text: str | None) -> list[str]:
 
 
 class Tokens(dict):
-    """Word to token number; 0 stands for the edges of a text."""
+    """Word to token numbers; 0 stands for the edges of a text."""
 
     def __init__(self, known: list[str]):
         super().__init__()
         self.known = {w: i + 1 for i, w in enumerate(known)}
-
-    def __missing__(self, word: str) -> int:
+        self.longest = max(map(len, known), default=1)
+
+    def pieces(self, word: str) -> Iterator[str]:
+        """The longest known pieces from left to right, or single characters; a blank marks the word's start."""
+        word, at = " " + word, 0
+        while at < len(word):
+            end = min(len(word), at + self.longest)
+            while end > at + 1 and word[at:end] not in self.known:
+                end -= 1
+            yield word[at:end]
+            at = end
+
+    def __missing__(self, word: str) -> list[int]:
         if len(self) >= HELD_WORDS:
             self.clear()
-        rest = TOKENS - len(self.known) - 1
-        self[word] = found = self.known.get(word) or len(self.known) + 1 + zlib.crc32(word.encode()) % rest
+        found: list[int] = []
+        for piece in self.pieces(word):
+            token = self.known.get(piece)
+            found += [token] if token else [KNOWN + 1 + b for b in piece.encode()]
+        self[word] = found
         return found
 
     def of(self, text: str | None) -> np.ndarray:
         """The tokens of a text between ``SIDE`` edges on either side."""
-        words = plain_words(text)
-        found = np.zeros(len(words) + 2 * SIDE, np.int64)
-        found[SIDE : SIDE + len(words)] = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        inner = list(chain.from_iterable(map(self.__getitem__, plain_words(text))))
+        found = np.zeros(len(inner) + 2 * SIDE, np.int64)
+        found[SIDE : SIDE + len(inner)] = inner
         return found
 
 
@@ -146,21 +163,37 @@ def _log_softmax(x: np.ndarray) -> np.ndarray:
     return x - np.log(np.exp(x).sum(1, keepdims=True))
 
 
-def frequent_words(documents: DataFrame, text_col: str) -> list[str]:
-    """The most frequent words of all documents, the most frequent first."""
+def _tally(rows: DataFrame, column: str, parts: Callable[[str | None], Iterable[str]]) -> DataFrame:
+    """How often each part occurs in a column, weighted by ``n``: part, n."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found: Counter = Counter()
         for batch in batches:
-            for text in batch["text"]:
-                found.update(plain_words(text))
+            for text, n in zip(batch["text"], batch["n"]):
+                for part in parts(text):
+                    found[part] += n
                 if len(found) >= HELD_WORDS:
-                    yield pd.DataFrame(found.items(), columns=["word", "n"])
+                    yield pd.DataFrame(found.items(), columns=["part", "n"])
                     found.clear()
-        yield pd.DataFrame(found.items(), columns=["word", "n"])
+        yield pd.DataFrame(found.items(), columns=["part", "n"])
+
+    counted = rows.select(F.col(column).alias("text"), "n").mapInPandas(count, "part string, n long")
+    return counted.groupBy("part").agg(F.sum("n").alias("n"))
+
+
+def substrings(word: str) -> set[str]:
+    """What may become a piece: the whole word, and its parts of 2 to ``PIECE_CHARS`` characters."""
+    word = " " + word
+    return {word, " "} | {word[i:j] for i in range(len(word)) for j in range(i + 2, min(i + PIECE_CHARS, len(word)) + 1)}
+
 
-    parts = documents.select(F.col(text_col).alias("text")).mapInPandas(count, "word string, n long")
-    total = parts.groupBy("word").agg(F.sum("n").alias("n"))
-    return [r.word for r in total.orderBy(F.desc("n"), "word").limit(KNOWN).collect()]
+def frequent_pieces(documents: DataFrame, text_col: str) -> list[str]:
+    """The pieces that spell the words of all documents best, the most used first."""
+    texts = documents.select(F.col(text_col).alias("text"), F.lit(1).alias("n"))
+    words = _tally(texts, "text", plain_words).checkpoint()
+    saved = F.col("n") * F.greatest(F.length("part") - 1, F.lit(1))
+    likely = [r.part for r in _tally(words, "part", substrings).orderBy(saved.desc(), "part").limit(4 * KNOWN).collect()]
+    used = _tally(words, "part", Tokens(likely).pieces)
+    return [r.part for r in used.orderBy(F.desc("n"), "part").limit(KNOWN).collect()]
 
 
 def packed_tokens(documents: DataFrame, text_col: str, known: list[str]) -> DataFrame:
@@ -222,8 +255,8 @@ def fit(packed: DataFrame) -> Network:
 
 
 def score(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: id, ``n_tokens``, summed ``log_likelihood`` and its mean per token."""
-    known = frequent_words(documents, text_col)
+    """One row per document: id, ``n_tokens`` (its words), summed ``log_likelihood`` and its mean per word."""
+    known = frequent_pieces(documents, text_col)
     network = fit(packed_tokens(documents, text_col, known).checkpoint())
     shared = documents.sparkSession.sparkContext.broadcast((known, network))
 
@@ -236,7 +269,7 @@ def score(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text")
             n = len(row) - 2 * SIDE
             total = sum(float(network.log_probabilities(*windows(row, np.arange(at, min(at + CHUNK, n)))).sum())
                         for at in range(0, n, CHUNK))
-            found.append((n, total))
+            found.append((len(plain_words(text)), total))
         return pd.DataFrame(found, columns=["n_tokens", "log_likelihood"])
 
     scored = documents.select(F.col(id_col).alias("id"), evaluate(F.col(text_col)).alias("score"))
