@@ -197,3 +197,19 @@ def test_upsert_compaction_keeps_the_result(spark, odd, scratch):
     assert SU.compact_upserts(spark, root) > first
     got = SU.read_upserts(spark, root)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_streams_store_what_batches_store(spark, scratch):
+    """Invalid UTF-8 is rejected and amounts beyond 1e20 are counted; the records are made up for the test."""
+    body = '{"exchange": "kraken", "symbol": "X-USD", "side": "buy", "price": %s, "quantity": 2, "timestamp": "2025-06-02T00:00:00Z"}'
+    values = [(body % "3").encode(), (body % "1e21").encode(), (body % "4").encode().replace(b"X-USD", b"X\xff-USD")]
+    at = datetime(2025, 6, 2, tzinfo=timezone.utc)
+    rows = spark.createDataFrame([(None, v, "t", 0, i, at, 0) for i, v in enumerate(values)], schemas.TOPIC_RECORD)
+    rows.write.parquet(f"{scratch}/topic")
+    _run(SI.start_ingest(C.topic_stream(spark, f"{scratch}/topic"), f"{scratch}/out", available_now=True))
+    trades = ingest.topic_trades(rows)
+    assert trades.count() == 2
+    assert SI.read_trades(spark, f"{scratch}/out").exceptAll(trades.select(*schemas.TRADE_COLUMNS)).count() == 0
+    assert [(r["offset"], r["reason"]) for r in SI.read_rejects(spark, f"{scratch}/out").collect()] == [(2, "invalid_json")]
+    batch = summary.trade_daily_summary(trades).select(*summary.SUMMARY_COLUMNS).collect()
+    assert SI.read_summary(spark, f"{scratch}/out").collect() == batch and batch[0]["trade_count"] == 2

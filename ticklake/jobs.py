@@ -19,11 +19,11 @@ from ticklake import schemas
 from ticklake.functions import timefmt as TF
 from ticklake.operators import enrich as E
 from ticklake.operators import features as FT
-from ticklake.operators import feeds, history, lookups, signals, summary, upsert
-from ticklake.plans import ingest
+from ticklake.operators import cross_venue, feeds, history, lookups, signals, summary, upsert
+from ticklake.plans import evaluation, ingest, store
 from ticklake.plans import model as M
 from ticklake.plans import training
-from ticklake.session import shared_root, work_dir
+from ticklake.session import ensure_checkpoint_dir, shared_root, work_dir
 from ticklake.sources import tables, topic
 
 # Parameters of the example lookups: the busiest stored symbol and one day.
@@ -199,6 +199,30 @@ def liquidation_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return signals.liquidation_alerts(ingest.topic_trades(_events(spark, tables_dir)))
 
 
+def _topic_trades_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The topic's trades, decoded once and kept on shared storage for plans that read them repeatedly."""
+    ensure_checkpoint_dir(spark)
+    trades = ingest.topic_trades(_events(spark, tables_dir))
+    return trades.select("partition", "offset", "exchange", "symbol", "side", "price", "notional_value", "event_time").checkpoint()
+
+
+def time_synced_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every market event with the latest price of its asset on all five venues at that moment."""
+    return cross_venue.time_synced_feed(_topic_trades_once(spark, tables_dir))
+
+
+def liquidation_cascades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of liquidations that sweep one asset across venues, and its traded price around each."""
+    return cross_venue.liquidation_cascades(_topic_trades_once(spark, tables_dir))
+
+
+def market_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every symbol stands: last price and the last 24 hours, from the stored trade table."""
+    root = work_dir(spark, "overview")
+    ingest.write_trades(spark, _events(spark, tables_dir), f"{root}/trades", f"{root}/rejects")
+    return store.market_overview(spark, f"{root}/trades")
+
+
 # ---------------------------------------------------------------- stored trades
 
 def _stored(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -360,6 +384,12 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def walk_forward_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The price model refitted before each week on what was known then, measured on that week."""
+    ensure_checkpoint_dir(spark)
+    return evaluation.walk_forward(_featured(spark, tables_dir).checkpoint())
+
+
 def _newest_model(spark: SparkSession, tables_dir: str):
     registry = _registry(spark, tables_dir)
     version, loaded = registry.load_newest()
@@ -413,6 +443,11 @@ def latest_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lookups.latest_predictions(_predictions(spark, tables_dir))
 
 
+def prediction_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored predictions against the prices that followed, per symbol."""
+    return evaluation.prediction_accuracy(_predictions(spark, tables_dir), _stored(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- keyed topic
 
 def upsert_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -526,6 +561,14 @@ def score_per_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _stream_scores(spark, tables_dir, carry=False)
 
 
+def topic_to_market_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the topic, train on the stored trades, store predictions and report each symbol's day."""
+    loop = store.MarketLoop(spark, work_dir(spark, "market"))
+    loop.take_in(_topic_stream(spark, tables_dir))
+    loop.predict()
+    return loop.report()
+
+
 def retrain_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One round of the periodic refit: a new version and its validation metrics."""
     import threading

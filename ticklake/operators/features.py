@@ -63,24 +63,29 @@ def _plain(series: DataFrame, symbol: str, order: Sequence[str]) -> DataFrame:
     return series.select("*", *[c.alias(n) for n, c in _features(w).items()])
 
 
-def series_index(series: DataFrame, symbol: str, order: Sequence[str], bucket_seconds: int) -> DataFrame:
+def series_index(series: DataFrame, symbol: str, order: Sequence[str], bucket_seconds: int,
+                 counted: Column | None = None) -> DataFrame:
     """Add ``_idx``: the 0-based position of each row in its symbol's series.
 
+    With ``counted``, only rows that meet it take a position; any other row gets
+    that of the last such row before it, -1 if there is none.
+
     Rows are numbered within (symbol, time bucket); each bucket's start comes
     from a running total over the per-bucket counts, a table of one row per
     symbol and bucket.
     """
     bucket = F.floor(F.unix_micros(F.col("event_time")) / F.lit(bucket_seconds * 1_000_000)).cast("long")
     keyed = series.withColumn("_bucket", bucket)
-    counts = keyed.groupBy(symbol, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    counted = F.lit(True) if counted is None else counted
+    counts = keyed.groupBy(symbol, "_bucket").agg(F.count(F.when(counted, 1)).alias("_n"))
     before = Window.partitionBy(symbol).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select(symbol, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    within = Window.partitionBy(symbol, "_bucket").orderBy(*order)
+    within = Window.partitionBy(symbol, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     starts = starts.withColumnsRenamed({symbol: "_of", "_bucket": "_at"})
     return (
         keyed.join(starts, F.col(symbol).eqNullSafe(F.col("_of")) & F.col("_bucket").eqNullSafe(F.col("_at")))
         .drop("_of", "_at")
-        .withColumn("_idx", F.col("_start") + F.row_number().over(within) - 1)
+        .withColumn("_idx", F.col("_start") + F.count(F.when(counted, 1)).over(within) - 1)
         .drop("_bucket", "_start")
     )
 

@@ -82,13 +82,14 @@ def prediction_symbols(stored: DataFrame) -> DataFrame:
 
 
 def latest_predictions(stored: DataFrame, symbol: str | None = None, per_symbol: int = LATEST_PER_SYMBOL) -> DataFrame:
-    """Each symbol's newest ``per_symbol`` predictions, newest first.
+    """Each symbol's newest ``per_symbol`` predictions, newest first; of those made at one moment, the newest trade's.
 
     The rank filter becomes a per-group limit that Spark also applies before
     the shuffle, so a hot symbol sends at most ``per_symbol`` rows per task.
     """
     rows = stored if symbol is None else stored.filter(F.col("symbol") == F.lit(symbol))
     at = TF.parse_event_time(F.col("predicted_at"))
-    w = Window.partitionBy("symbol").orderBy(at.desc_nulls_last(), F.col("predicted_at").desc())
+    traded = TF.parse_event_time(F.col("timestamp"))
+    w = Window.partitionBy("symbol").orderBy(at.desc_nulls_last(), F.col("predicted_at").desc(), traded.desc_nulls_last())
     ranked = rows.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= per_symbol)
     return ranked.select("symbol", "rank", *[c for c in PREDICTION_COLUMNS if c != "symbol"])

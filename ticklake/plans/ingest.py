@@ -25,23 +25,34 @@ def foldered(trades: DataFrame) -> DataFrame:
     return trades.withColumn("symbol_folder", F.concat(F.lit("s-"), F.col("symbol")))
 
 
+BLOCK_POSITIONS = 10_000_000
+
+
+def blocked(rows: DataFrame, position: str) -> DataFrame:
+    """Adds the folder of a source position, so a later write of the same positions finds their folder alone."""
+    return rows.withColumn("block", F.floor(F.col(position) / BLOCK_POSITIONS).cast("long"))
+
+
 def add_rows(spark: SparkSession, rows: DataFrame, path: str, keys: tuple[str, ...],
-             partition_by: tuple[str, ...] = ()) -> None:
+             partition_by: tuple[str, ...]) -> None:
     """Append the rows whose keys the table at ``path`` doesn't hold yet.
 
     So storing an input again adds nothing, and rows of earlier inputs stay.
+    Equal keys lie in equal folders, so only the top folders that ``rows``
+    touch are read: a few days, or blocks of positions, whatever the table's age.
     The rebalance hint lets adaptive execution split a hot folder over several
     writers and merge thin ones.
     """
     if tables.path_exists(spark, path):
-        known = spark.read.schema(rows.schema).option("basePath", path).parquet(path).select(
-            *[F.col(k).alias(f"_{k}") for k in keys])
+        top = partition_by[0]
+        touched = [r[0] for r in rows.select(top).distinct().collect()]
+        known = spark.read.schema(rows.schema).option("basePath", path).parquet(path).where(
+            F.col(top).isin(touched)).select(*[F.col(k).alias(f"_{k}") for k in keys])
         same = F.lit(True)
         for k in keys:
             same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
         rows = rows.join(known, same, "left_anti")
-    writer = rows.hint("rebalance", *partition_by) if partition_by else rows
-    writer.write.mode("append").partitionBy(*partition_by).parquet(path)
+    rows.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
 def position_records(raw: DataFrame) -> DataFrame:
@@ -129,18 +140,23 @@ def write_trade_table(trades: DataFrame, path: str) -> None:
     add_rows(trades.sparkSession, rows, path, ("trade_date", "trade_id"), TRADE_PARTITIONING)
 
 
-def read_trade_table(spark: SparkSession, path: str) -> DataFrame:
-    """The trade table; a missing table reads as empty with the trade schema.
+def trade_files(spark: SparkSession, path: str) -> DataFrame:
+    """The trade table with its folder columns ``trade_date`` and ``symbol_folder``; filters on them skip files.
 
     The declared schema fixes the types of the folder-level columns
     (trade_date, symbol, and a stream's batch_id) instead of guessing them
-    from folder names.
+    from folder names.  A missing table reads as empty.
     """
+    folders = [T.StructField("symbol_folder", T.StringType()), T.StructField("batch_id", T.LongType())]
+    declared = T.StructType(schemas.TRADE.fields + folders)
     if not tables.path_exists(spark, path):
-        return spark.createDataFrame([], schemas.TRADE)
-    declared = T.StructType(schemas.TRADE.fields + [T.StructField("batch_id", T.LongType())])
-    df = spark.read.schema(declared).option("basePath", path).parquet(path)
-    return df.select(*schemas.TRADE_COLUMNS)
+        return spark.createDataFrame([], declared)
+    return spark.read.schema(declared).option("basePath", path).parquet(path)
+
+
+def read_trade_table(spark: SparkSession, path: str) -> DataFrame:
+    """The trade table; a missing table reads as empty with the trade schema."""
+    return trade_files(spark, path).select(*schemas.TRADE_COLUMNS)
 
 
 def write_trades(spark: SparkSession, raw: DataFrame, table_path: str, rejects_path: str) -> DataFrame:
@@ -153,7 +169,7 @@ def write_trades(spark: SparkSession, raw: DataFrame, table_path: str, rejects_p
     ensure_checkpoint_dir(spark)
     classified = classify(topic.distinct_records(raw)).checkpoint()
     write_trade_table(trades_of(classified), table_path)
-    add_rows(spark, rejects_of(classified), rejects_path, ("partition", "offset"))
+    add_rows(spark, blocked(rejects_of(classified), "offset"), rejects_path, ("partition", "offset"), ("block",))
     return read_trade_table(spark, table_path)
 
 
@@ -195,7 +211,8 @@ def store_frame_trades(spark: SparkSession, frames: DataFrame, table_path: str,
     bad_times = trades.filter(F.col("reason").isNotNull()).select(
         "frame_id", F.col("exchange").alias("venue"), "outer_pos", "inner_pos", "reason"
     )
-    add_rows(spark, feeds.rejects_of(units).unionByName(bad_times), rejects_path, ("frame_id", "outer_pos", "inner_pos"))
+    rejects = blocked(feeds.rejects_of(units).unionByName(bad_times), "frame_id")
+    add_rows(spark, rejects, rejects_path, ("frame_id", "outer_pos", "inner_pos"), ("block",))
     if not tables.path_exists(spark, table_path):
         return spark.createDataFrame([], schemas.FRAME_TRADE)
     return spark.read.schema(schemas.FRAME_TRADE).option("basePath", table_path).parquet(table_path).select(*FRAME_TRADE_COLUMNS)

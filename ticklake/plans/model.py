@@ -228,8 +228,8 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return model.transform(rows).filter(F.col("prediction").isNotNull())
 
 
-def prediction_rows(scored: DataFrame, predicted_at) -> DataFrame:
-    """Prediction-table rows: one per trade, prediction rounded half-up to 6 places.
+def prediction_rows(scored: DataFrame, predicted_at, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Prediction-table rows: one per trade, prediction rounded half-up to 6 places, and the columns to ``keep``.
 
     Scored rows are unique per trade id already (one per topic position or
     stored trade), and a replayed batch overwrites its own folder, so no
@@ -244,6 +244,7 @@ def prediction_rows(scored: DataFrame, predicted_at) -> DataFrame:
         N.round_half_up(F.col("prediction"), 6).alias("predicted_price"),
         F.lit(HORIZON_TICKS).cast("int").alias("horizon_ticks"),
         predicted_at.cast("timestamp").alias("predicted_at"),
+        *keep,
     )
 
 
