@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklake.llm import decontaminate, html_text, language, lm_score, mixing, quality, simhash, toxicity
-from ticklake.session import ensure_checkpoint_dir
+from ticklake.llm import decontaminate, html_text, language, lm_score, mixing, quality, simhash, token_files, toxicity
+from ticklake.session import ensure_checkpoint_dir, work_dir
 
 #: Weights that the sources take in turn; words of the mix and most words of a source, as shares of what there is.
 SOURCE_WEIGHTS, MIX_SHARE, MOST_COPIES = (3, 1, 2), 1.5, 2
+#: Tokenizer of the id files, in the folder that the environment variable TOKENIZER_DIR names.
+TOKENIZER = "byte_bpe_50k.json"
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -59,3 +64,11 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely the words of every document are between their neighbours."""
     ensure_checkpoint_dir(spark)
     return lm_score.score(_table(spark, tables_dir, "documents"))
+
+
+def token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document's ids lie in the stored id files, with a checksum of what reads back."""
+    definition = (Path(os.environ["TOKENIZER_DIR"]) / TOKENIZER).read_text(encoding="utf-8")
+    path = work_dir(spark, "token-ids")
+    token_files.write(_table(spark, tables_dir, "documents"), path, definition)
+    return token_files.read(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
