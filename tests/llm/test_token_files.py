@@ -37,6 +37,19 @@ def test_round_trip_of_odd_rows(spark, scratch, definition):
     assert got == expected([r[:2] for r in ROWS], Tokenizer.from_str(definition))
 
 
+def test_words_met_before_get_the_ids_of_whole_texts(definition, monkeypatch):
+    """All kinds of white space, contractions, scripts and special tokens; made up for the test."""
+    monkeypatch.setattr(token_files, "KNOWN_WORDS", 40)
+    parts = ["a", "it's", " 's", "\n", "\n\n", "\t", "\u00a0", "\u3000x", "é漢", "12", "--", "<|endoftext|>", "", " ", "\u0120", "🙂", "\r\n"]
+    draw = np.random.default_rng(1)
+    texts = [" ".join(draw.choice(parts, n)) for n in range(12) for _ in range(60)] + ["".join(draw.choice(parts, 9)) for _ in range(90)]
+    encoder, tokenizer = token_files.Encoder(definition, 0), Tokenizer.from_str(definition)
+    assert encoder.by_word
+    for some in np.array_split(np.array(texts, object), 40):
+        for text, ids in zip(some, encoder.encode(some.tolist()), strict=True):
+            assert np.frombuffer(ids, "<u2").tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 0], text
+
+
 def test_empty_table(spark, scratch, definition):
     token_files.write(spark.createDataFrame([], "doc_id long, text string"), f"{scratch}/ids", definition)
     assert token_files.read(spark, f"{scratch}/ids").count() == 0

@@ -22,7 +22,9 @@ from __future__ import annotations
 import functools
 import hashlib
 import io
+import json
 import os
+import re
 import struct
 from collections.abc import Callable, Iterator
 from typing import BinaryIO
@@ -45,27 +47,76 @@ SAMPLE_CHARS = 8_192
 DICTIONARY_BYTES = 65_536
 SHARD_CHARS = 64_000_000  # text that goes into one file
 ENCODE_CHARS = 1_000_000  # text that is encoded at once
+KNOWN_WORDS = 400_000  # words that an encoder remembers
+WORDS_AT_ONCE = 20_000
+OTHER_SPACING = re.compile(r" (?:\s|\Z)")  # a space that no word follows
+SPACE = "\u0120"  # how byte-level vocabularies write a space
 READ_BYTES = 16_000_000
 
 
-@functools.lru_cache(maxsize=2)
-def _tokenizer(definition: str) -> Tokenizer:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
-    return Tokenizer.from_str(definition)
-
-
-def _id_type(definition: str) -> str:
-    return "<u2" if _tokenizer(definition).get_vocab_size() <= 1 << 16 else "<u4"
+class Encoder:
+    """Whole texts to serialized ids: little-endian, in as few bytes per id as the vocabulary needs.
 
+    Byte-level BPE with the usual split pattern always starts a new piece at a
+    single space before a word.  So for such tokenizers a word and its space
+    are encoded once and then looked up; a token that starts with a space says
+    where a word begins.  Texts with other spacing, and all texts of other
+    tokenizers, are encoded as they are.
+    """
 
-def _serialized(texts: pd.Series, definition: str, end_id: int) -> Iterator[np.ndarray]:
-    """Each text's ids and the end id, in as few bytes per id as the vocabulary needs."""
-    tokenizer, id_type = _tokenizer(definition), _id_type(definition)
+    def __init__(self, definition: str, end_id: int):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
+        self.tokenizer = Tokenizer.from_str(definition)
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.id_type = np.dtype("<u2" if max(vocabulary.values(), default=0) < 1 << 16 else "<u4")
+        self.end = np.array([end_id], self.id_type).tobytes()
+        parts = json.loads(definition)
+        splitter = parts.get("pre_tokenizer") or {}
+        self.by_word = (
+            splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
+            and not parts.get("normalizer")
+            and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or " " in t["content"] for t in parts["added_tokens"]))
+        self.opens_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.opens_word[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
+        self.words: dict[str, bytes] = {}
+
+    def _plain(self, texts: list[str]) -> Iterator[bytes]:
+        for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+            yield np.array(found.ids, self.id_type).tobytes()
+
+    def _learn(self, words: list[str]) -> None:
+        if len(self.words) + len(words) > KNOWN_WORDS:
+            self.words.clear()
+        for k in range(0, len(words), WORDS_AT_ONCE):
+            part = words[k:k + WORDS_AT_ONCE]
+            (ids,) = self._plain([" " + " ".join(part)])
+            width = self.id_type.itemsize
+            begins = (np.flatnonzero(self.opens_word[np.frombuffer(ids, self.id_type)]) * width).tolist()
+            self.words.update(zip(part, (ids[a:b] for a, b in zip(begins, [*begins[1:], len(ids)])), strict=True))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids and the end id."""
+        split = [t.split(" ") if self.by_word and not OTHER_SPACING.search(t) else [t] for t in texts]
+        needed = set().union(*(s[1:] for s in split))
+        if not needed <= self.words.keys():
+            self._learn(list(needed - self.words.keys()))
+            if not needed <= self.words.keys():  # the known words were dropped to make room
+                self._learn(list(needed - self.words.keys()))
+        known = self.words.__getitem__
+        return [first + b"".join(map(known, s[1:])) + self.end for first, s in zip(self._plain([s[0] for s in split]), split)]
+
+
+@functools.lru_cache(maxsize=1)
+def _encoder(definition: str, end_id: int) -> Encoder:
+    return Encoder(definition, end_id)
+
+
+def _serialized(texts: pd.Series, encoder: Encoder) -> Iterator[bytes]:
+    """Each text's ids, encoded a bounded number of characters at a time."""
     texts = texts.fillna("")
     group = texts.str.len().cumsum() // ENCODE_CHARS
     for _, part in texts.groupby(group.to_numpy(), sort=False):
-        for encoding in tokenizer.encode_batch_fast(part.tolist(), add_special_tokens=False):
-            yield np.array([*encoding.ids, end_id], id_type)
+        yield from encoder.encode(part.tolist())
 
 
 def _codec(kind: type, dictionary: bytes, **options):
@@ -81,7 +132,7 @@ def train_dictionary(docs: DataFrame, definition: str, end_id: int) -> bytes:
     sample = docs.where(F.length("text").between(1, SAMPLE_CHARS)).orderBy(F.xxhash64("doc_id", "text")).limit(SAMPLE_DOCS)
 
     def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        samples = [ids.tobytes() for b in batches for ids in _serialized(b["text"], definition, end_id)]
+        samples = [ids for b in batches for ids in _serialized(b["text"], _encoder(definition, end_id))]
         try:
             content = zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
         except zstandard.ZstdError:  # too few samples: their own bytes serve as the dictionary
@@ -113,15 +164,17 @@ def write(docs: DataFrame, path: str, definition: str, end_id: int = 0) -> None:
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         compressor = _codec(zstandard.ZstdCompressor, dictionary, level=3)
-        header = struct.pack(HEADER, MAGIC, digest, np.dtype(_id_type(definition)).itemsize)
+        encoder = _encoder(definition, end_id)
+        width = encoder.id_type.itemsize
+        header = struct.pack(HEADER, MAGIC, digest, width)
         yield pd.DataFrame({"piece": [header]})
         at, index = len(header) + LINE_END, []
         for batch in batches:
             frames = []
             known = batch["doc_id"].notna()
-            for doc_id, known, ids in zip(batch["doc_id"].where(known, 0), known, _serialized(batch["text"], definition, end_id)):
-                frames.append(compressor.compress(ids.tobytes()))
-                index.append((int(doc_id), known, at, len(frames[-1]), len(ids)))
+            for doc_id, known, ids in zip(batch["doc_id"].where(known, 0), known, _serialized(batch["text"], encoder)):
+                frames.append(compressor.compress(ids))
+                index.append((int(doc_id), known, at, len(frames[-1]), len(ids) // width))
                 at += len(frames[-1])
             yield pd.DataFrame({"piece": [b"".join(frames)]})
             at += LINE_END
@@ -206,4 +259,4 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
     starts = _per_shard(spark, path, total, "total long").select(
         "shard", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("first"))
-    return documents.join(starts, "shard").select("doc_id", (F.col("first") + F.col("before")).alias("start"), "n_tokens", "ids")
+    return documents.join(F.broadcast(starts), "shard").select("doc_id", (F.col("first") + F.col("before")).alias("start"), "n_tokens", "ids")
