@@ -47,7 +47,7 @@ SAMPLE_CHARS = 8_192
 DICTIONARY_BYTES = 65_536
 SHARD_CHARS = 64_000_000  # text that goes into one file
 ENCODE_CHARS = 1_000_000  # text that is encoded at once
-KNOWN_WORDS = 400_000  # words that an encoder remembers
+KNOWN_WORDS = 400_000  # words that an encoder remembers, twice
 WORDS_AT_ONCE = 20_000
 OTHER_SPACING = re.compile(r" (?:\s|\Z)")  # a space that no word follows
 SPACE = "\u0120"  # how byte-level vocabularies write a space
@@ -79,16 +79,26 @@ class Encoder:
         self.opens_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
         self.opens_word[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _plain(self, texts: list[str]) -> Iterator[bytes]:
         for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
             yield np.array(found.ids, self.id_type).tobytes()
 
-    def _learn(self, words: list[str]) -> None:
-        if len(self.words) + len(words) > KNOWN_WORDS:
-            self.words.clear()
-        for k in range(0, len(words), WORDS_AT_ONCE):
-            part = words[k:k + WORDS_AT_ONCE]
+    def _learn(self, needed: set[str]) -> None:
+        """Make sure that ``words`` holds the needed ones.
+
+        When it is full it becomes ``older``, from where words still in use
+        come back, so rare words go and frequent ones stay.
+        """
+        missing = needed - self.words.keys()
+        if len(self.words) + len(missing) > KNOWN_WORDS:
+            self.older, self.words, missing = self.words, {}, needed
+        back = missing & self.older.keys()
+        self.words.update(zip(back, map(self.older.__getitem__, back)))
+        new = list(missing - back)
+        for k in range(0, len(new), WORDS_AT_ONCE):
+            part = new[k:k + WORDS_AT_ONCE]
             (ids,) = self._plain([" " + " ".join(part)])
             width = self.id_type.itemsize
             begins = (np.flatnonzero(self.opens_word[np.frombuffer(ids, self.id_type)]) * width).tolist()
@@ -97,11 +107,7 @@ class Encoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids and the end id."""
         split = [t.split(" ") if self.by_word and not OTHER_SPACING.search(t) else [t] for t in texts]
-        needed = set().union(*(s[1:] for s in split))
-        if not needed <= self.words.keys():
-            self._learn(list(needed - self.words.keys()))
-            if not needed <= self.words.keys():  # the known words were dropped to make room
-                self._learn(list(needed - self.words.keys()))
+        self._learn(set().union(*(s[1:] for s in split)))
         known = self.words.__getitem__
         return [first + b"".join(map(known, s[1:])) + self.end for first, s in zip(self._plain([s[0] for s in split]), split)]
 
