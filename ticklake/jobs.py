@@ -20,7 +20,7 @@ from ticklake.functions import timefmt as TF
 from ticklake.operators import enrich as E
 from ticklake.operators import features as FT
 from ticklake.operators import cross_venue, feeds, history, lookups, signals, summary, upsert
-from ticklake.plans import evaluation, ingest, store
+from ticklake.plans import evaluation, feature_store, ingest, store
 from ticklake.plans import model as M
 from ticklake.plans import training
 from ticklake.session import ensure_checkpoint_dir, shared_root, work_dir
@@ -189,6 +189,21 @@ def topic_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def refresh_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The topic's training table, brought up to date by one delivery per day of broker time."""
+    root = work_dir(spark, "feature-store")
+    events = _events(spark, tables_dir)
+    arrived = events.groupBy("partition", "offset").agg(
+        F.first("value").alias("value"), TF.utc_date(F.first("timestamp")).alias("delivered_on"))
+    trades = ingest.trades_of(ingest.classify(arrived), "delivered_on")
+    trades.write.partitionBy("delivered_on").parquet(f"{root}/deliveries")
+    landed = spark.read.schema(trades.schema).parquet(f"{root}/deliveries")
+    features = feature_store.FeatureStore(spark, f"{root}/features")
+    for (day,) in sorted(landed.select("delivered_on").distinct().collect()):
+        features.deliver(int(day.strftime("%Y%m%d")), landed.where(F.col("delivered_on") == F.lit(day)))
+    return features.table()
+
+
 def cross_venue_price_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per asset and minute, the widest gap between venues' volume-weighted prices."""
     return signals.cross_venue_price_gap(ingest.topic_trades(_events(spark, tables_dir)))

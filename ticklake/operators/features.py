@@ -14,9 +14,9 @@ dropped, which gives exactly the plain result with bounded task sizes.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ticklake.functions import numeric as N
@@ -33,12 +33,16 @@ FEATURE_COLUMNS = (
 )
 
 
+# Further columns over a symbol's series, within the rows that features read.
+MoreFeatures = Callable[[WindowSpec], dict[str, Column]]
+
+
 def _return(price: Column, lagged: Column) -> Column:
     """(price - lag) / lag; NULL on a NULL or zero lag, NaN through NaN."""
     return F.when(lagged != 0, F.try_divide(price - lagged, lagged))
 
 
-def _features(w: Window) -> dict[str, Column]:
+def _features(w: WindowSpec) -> dict[str, Column]:
     price, qty = F.col("price"), F.col("quantity")
     lag1, lag3, lag5 = (F.lag(price, k).over(w) for k in (1, 3, 5))
     return {
@@ -58,9 +62,9 @@ def _features(w: Window) -> dict[str, Column]:
     }
 
 
-def _plain(series: DataFrame, symbol: str, order: Sequence[str]) -> DataFrame:
+def _plain(series: DataFrame, symbol: str, order: Sequence[str], more: MoreFeatures) -> DataFrame:
     w = Window.partitionBy(symbol).orderBy(*order)
-    return series.select("*", *[c.alias(n) for n, c in _features(w).items()])
+    return series.select("*", *[c.alias(n) for n, c in (_features(w) | more(w)).items()])
 
 
 def series_index(series: DataFrame, symbol: str, order: Sequence[str], bucket_seconds: int,
@@ -90,7 +94,8 @@ def series_index(series: DataFrame, symbol: str, order: Sequence[str], bucket_se
     )
 
 
-def _blocked(series: DataFrame, symbol: str, order: Sequence[str], block_rows: int, bucket_seconds: int) -> DataFrame:
+def _blocked(series: DataFrame, symbol: str, order: Sequence[str], block_rows: int, bucket_seconds: int,
+             more: MoreFeatures) -> DataFrame:
     if block_rows <= LOOKBACK + LOOKAHEAD:
         raise ValueError(f"block_rows must exceed {LOOKBACK + LOOKAHEAD}")
     indexed = series_index(series, symbol, order, bucket_seconds)
@@ -104,7 +109,7 @@ def _blocked(series: DataFrame, symbol: str, order: Sequence[str], block_rows: i
         "_copy", F.explode(F.filter(F.array(home, ahead, behind), lambda c: c.isNotNull()))
     ).select("*", "_copy._block", "_copy._home").drop("_copy")
     w = Window.partitionBy(symbol, "_block").orderBy("_idx")
-    featured = copies.select("*", *[c.alias(n) for n, c in _features(w).items()])
+    featured = copies.select("*", *[c.alias(n) for n, c in (_features(w) | more(w)).items()])
     return featured.filter(F.col("_home")).drop("_idx", "_block", "_home")
 
 
@@ -115,15 +120,17 @@ def add_series_features(
     skew_safe: bool = False,
     block_rows: int = 1_000_000,
     bucket_seconds: int = 60,
+    more: MoreFeatures = lambda w: {},
 ) -> DataFrame:
     """Add the window features, the label and its time to every series row.
 
     ``series`` needs ``symbol``, ``event_time``, ``price``, ``quantity`` and the
-    ``order`` columns, which must order each symbol's rows uniquely.
+    ``order`` columns, which must order each symbol's rows uniquely.  ``more``
+    gives further columns from the 10 rows before and the 5 after a row.
     """
     if skew_safe:
-        return _blocked(series, symbol, order, block_rows, bucket_seconds)
-    return _plain(series, symbol, order)
+        return _blocked(series, symbol, order, block_rows, bucket_seconds, more)
+    return _plain(series, symbol, order, more)
 
 
 def with_side_numeric(df: DataFrame) -> DataFrame:

@@ -78,8 +78,8 @@ def classify(records: DataFrame) -> DataFrame:
     return enriched.withColumn("reason", reason)
 
 
-def trades_of(classified: DataFrame) -> DataFrame:
-    """Trade-table rows: exchange and side lower-cased, symbol as sent."""
+def trades_of(classified: DataFrame, *keep: str) -> DataFrame:
+    """Trade-table rows: exchange and side lower-cased, symbol as sent; and the columns to ``keep``."""
     return classified.filter(F.col("reason").isNull()).select(
         "partition",
         "offset",
@@ -93,6 +93,7 @@ def trades_of(classified: DataFrame) -> DataFrame:
         "trade_date",
         "trade_partition",
         "trade_id",
+        *keep,
     )
 
 
