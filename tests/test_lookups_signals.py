@@ -46,7 +46,7 @@ def topic_trades(spark, data_root):
 
 def test_cross_venue_gap_matches_pandas(spark, topic_trades):
     t = topic_trades
-    t = t[t.symbol.notna() & (t.price > 0) & (t.quantity > 0)].copy()
+    t = t[t.symbol.notna() & t.exchange.isin(["kraken", "coinbase"]) & (t.price > 0) & (t.quantity > 0)].copy()
     t["base_asset"] = t.symbol.str.extract(r"^([A-Za-z0-9]+?)[-/]?(?:USDT|USDC|USD)(?:-SWAP)?$")[0]
     t = t[t.base_asset.notna() & (t.base_asset != "")]
     t["window_start"] = t.event_time.dt.floor("min")
@@ -73,9 +73,9 @@ def test_liquidation_alerts_match_pandas(spark, topic_trades):
         counts = g.liquidations.to_numpy()
         for s, c in zip(starts, counts):
             prior = counts[(starts < s) & (starts >= s - np.timedelta64(60, "m"))].sum()
-            rows.append((sym, s, c, prior / 12))
-    want = pd.DataFrame(rows, columns=["symbol", "window_start", "liquidations", "baseline"])
-    want["is_alert"] = (want.liquidations >= 5) & (want.liquidations >= 3 * want.baseline)
+            rows.append((sym, s, c, prior / 12, s - starts.min() >= np.timedelta64(60, "m")))
+    want = pd.DataFrame(rows, columns=["symbol", "window_start", "liquidations", "baseline", "known"])
+    want["is_alert"] = want.known & (want.liquidations >= 5) & (want.liquidations >= 3 * want.baseline)
     got = signals.liquidation_alerts(spark.createDataFrame(topic_trades)).toPandas()
     merged = got.merge(want, on=["symbol", "window_start"])
     assert len(merged) == len(want) == len(got)

@@ -181,9 +181,7 @@ def row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def topic_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 13-input training table from the topic's trades, safe for hot symbols."""
-    trades = ingest.topic_trades(_events(spark, tables_dir))
-    series = FT.with_side_numeric(trades)
-    featured = FT.add_series_features(series, ("event_time", "partition", "offset"), skew_safe=True)
+    featured = store.featured_trades(_topic_trades_once(spark, tables_dir))
     return featured.filter(FT.train_ok(schemas.MODEL_INPUTS)).select(
         "partition", "offset", "symbol", "event_time", *schemas.MODEL_INPUTS[:12], "side_numeric", "label"
     )
@@ -218,7 +216,7 @@ def _topic_trades_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The topic's trades, decoded once and kept on shared storage for plans that read them repeatedly."""
     ensure_checkpoint_dir(spark)
     trades = ingest.topic_trades(_events(spark, tables_dir))
-    return trades.select("partition", "offset", "exchange", "symbol", "side", "price", "notional_value", "event_time").checkpoint()
+    return trades.select("partition", "offset", "exchange", "symbol", "side", "price", "quantity", "notional_value", "event_time").checkpoint()
 
 
 def time_synced_feed(spark: SparkSession, tables_dir: str) -> DataFrame:

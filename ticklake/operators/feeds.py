@@ -156,14 +156,17 @@ def frame_units(frames: DataFrame) -> DataFrame:
         _by_venue(lambda r: J.field(elem, r.side, "string")).alias("_side"),
         _by_venue(lambda r: J.field(elem, r.price)).alias("_price_v"),
         _by_venue(lambda r: J.field(elem, r.quantity)).alias("_qty_v"),
-        _by_venue(lambda r: J.field(elem, r.timestamp, "string")).alias("timestamp"),
+        _by_venue(lambda r: J.field(elem, r.timestamp)).alias("_time_v"),
     )
     parts = []
     for name in ("price", "qty"):
         k, text, dbl = J.number_parts(F.col(f"_{name}_v"))
         parts += [F.col(f"_{name}_v").isNull().alias(f"_{name}_missing"), k.alias(f"_{name}_k"),
                   text.alias(f"_{name}_t"), dbl.alias(f"_{name}_d")]
-    typed = looked_up.select(*[c for c in looked_up.columns if c not in ("_price_v", "_qty_v")], *parts)
+    time_v, time = F.col("_time_v"), J.field(F.col("_time_v"), "$", "string")
+    with_exponent = time.rlike(r"^-?[0-9.]+E-?[0-9]+$") & J.is_number_kind(J.kind(time_v))
+    parts.append(F.when(with_exponent, J.plain_number(time)).otherwise(time).alias("timestamp"))
+    typed = looked_up.select(*[c for c in looked_up.columns if c not in ("_price_v", "_qty_v", "_time_v")], *parts)
     typed = typed.select(
         *[c for c in typed.columns if not c.endswith(("_k", "_t", "_d"))],
         J.number_from(F.col("_price_k"), F.col("_price_t"), F.col("_price_d")).alias("_price_n"),

@@ -9,7 +9,7 @@ buffer per task to the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.functions import jsonkind as J
@@ -17,22 +17,15 @@ from ticklake.functions import jsonkind as J
 ORDER = ("timestamp", "partition", "offset")
 
 
-def _canonical_number(text: Column) -> Column:
-    """Shortest plain spelling of a JSON number: 17.0 and 1.7e1 are both 17."""
-    value = text.try_cast("double")
-    exact = lambda kind: F.when(text.try_cast(kind).cast("double") == value, text.try_cast(kind).cast("string"))
-    spelled = F.coalesce(exact("decimal(38,18)"), exact("decimal(38,0)"), F.regexp_replace(text, r"\.0*(?=[eE])", ""))
-    plain = F.when(text.rlike("[eE]"), spelled).otherwise(text)
-    trimmed = F.when(plain.contains(".") & ~plain.rlike("[eE]"), F.regexp_replace(F.regexp_replace(plain, "0+$", ""), r"\.$", "")).otherwise(plain)
-    return F.when(trimmed == "-0", F.lit("0")).otherwise(trimmed)
-
-
 def classify(messages: DataFrame) -> DataFrame:
     """Add ``id_json`` (the id as compact JSON) and ``reason`` (NULL when counted)."""
     j = J.parse_json(F.col("value"))
     id_v = J.field(j, "$.id")
     kind = J.kind(id_v)
-    id_json = F.when(J.is_number_kind(kind), _canonical_number(J.field(id_v, "$", "string"))).otherwise(F.to_json(id_v))
+    # Whole numbers of over 38 digits are doubles in a parsed value; their digits are in the text alone.
+    digits = F.when(kind == "DOUBLE", F.regexp_extract(F.from_json("value", "id string")["id"], r"^-?[0-9]{39,}$", 0))
+    number = F.coalesce(F.nullif(digits, F.lit("")), J.plain_number(J.field(id_v, "$", "string")))
+    id_json = F.when(J.is_number_kind(kind), number).otherwise(F.to_json(id_v))
     reason = (
         F.when(j.isNull(), F.lit("invalid_json"))
         .when(id_v.isNull(), F.lit("no_id"))
