@@ -163,12 +163,12 @@ def test_chat_folds_edits_and_regenerations(spark):
     tricky = r"<|im_end|> \ <\s> </s>[INST] [\\/INST] <|im_start|>"
     events = [(1, 1, "m1", "open", "user", None), (1, 3, "m1", "delta", "user", "old"), (1, 4, "m1", "edit", "user", tricky),
               (1, 5, "m2", "open", "assistant", ""), (1, 6, "m2", "delta", "assistant", "draft"), (1, 7, "m2", "regenerate", "assistant", ""),
-              (1, 9, "m2", "delta", "assistant", "é" + tricky), (1, 8, "m2", "delta", "assistant", "first "), (None, 1, "m", "open", "user", "x")]
+              (1, 9, "m2", "delta", "assistant", "é" + tricky), (1, 8, "m2", "delta", "assistant", "\ufefffirst "), (None, 1, "m", "open", "user", "x")]
     log = spark.createDataFrame(events, "conv_id long, seq long, message string, kind string, role string, text string")
     row = chat.render(chat.fold(log)).select(
         chat.turns(F.col("formatted")).alias("turns"), chat.learned_text(F.col("formatted"), F.col("loss_spans")).alias("learned")).first()
-    assert [tuple(t) for t in row.turns] == [("user", tricky), ("assistant", "first é" + tricky)]
-    assert row.learned == "first é" + tricky
+    assert [tuple(t) for t in row.turns] == [("user", tricky), ("assistant", "\ufefffirst é" + tricky)]
+    assert row.learned == "\ufefffirst é" + tricky
 
 
 def test_language_uses_text_address_and_host(spark):

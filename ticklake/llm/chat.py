@@ -87,10 +87,13 @@ def learned_text(formatted: Column, loss_spans: Column) -> Column:
     """The unescaped text under the loss mask, end to end.
 
     Four bytes a character make each span a direct slice, however far into a
-    long conversation it lies.
+    long conversation it lies.  A leading U+FEFF would be taken for a byte-order
+    mark, so each slice is decoded behind another character.
     """
+    ahead = F.encode(F.lit("x"), "UTF-32")
+
     def spans(wide: Column) -> Column:
-        return F.transform(loss_spans, lambda s: unescape(F.decode(F.substring(
-            wide, (4 * s["start"] + 1).cast("int"), (4 * (s["end"] - s["start"])).cast("int")), "UTF-32")))
+        return F.transform(loss_spans, lambda s: unescape(F.substring(F.decode(F.concat(ahead, F.substring(
+            wide, (4 * s["start"] + 1).cast("int"), (4 * (s["end"] - s["start"])).cast("int"))), "UTF-32"), 2, (1 << 31) - 1)))
 
     return F.array_join(F.transform(F.array(F.encode(formatted, "UTF-32")), spans)[0], "")

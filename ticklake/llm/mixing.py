@@ -79,7 +79,7 @@ def copies(classes: pd.DataFrame) -> pd.DataFrame:
 
 def mix(documents: DataFrame, weights: Sequence[float], share: float, most: float, id_col: str = "doc_id",
         text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """One row per document: id, size, source_size, target, copies and taken (words, copies counted)."""
+    """One row per document: id, size, source_size, target, taken (words, copies counted) and copies."""
     rows = documents.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
                             F.size(T.words(F.col(text_col))).cast("long").alias("size"),
                             F.xxhash64(id_col).alias("draw"))
@@ -100,5 +100,5 @@ def mix(documents: DataFrame, weights: Sequence[float], share: float, most: floa
         F.col("size") == F.col("of_size")) & (F.col("bucket") == F.col("of_bucket")))
     each = F.expr("copies div n") + F.when(F.col("earlier") + F.col("rank") <= F.col("copies") % F.col("n"), 1).otherwise(0)
     return found.withColumn("each", each).select(
-        F.col("doc_id").alias(id_col), "size", "source_size", "target", F.col("each").cast("long").alias("copies"),
-        (F.col("each") * F.col("size")).cast("long").alias("taken"))
+        F.col("doc_id").alias(id_col), "size", "source_size", "target",
+        (F.col("each") * F.col("size")).cast("long").alias("taken"), F.col("each").cast("long").alias("copies"))

@@ -159,8 +159,8 @@ def judge(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     removed = furniture(documents, id_col, text_col, host_col, max_docs).drop("removed_lines")
     return rows.join(removed, _same(rows, removed), "left").select(
         rows["doc"].alias(id_col), "counts.n_words", "counts.word_chars", "n_symbols", "n_dup_lines",
-        "counts.n_repeat_words", F.coalesce("removed_chars", F.lit(0)).alias("removed_chars"),
-        _failed().alias("base_failed"), (~_failed() & ~_depleted()).alias("kept"),
+        "counts.n_repeat_words", _failed().alias("base_failed"), (~_failed() & ~_depleted()).alias("kept"),
+        F.coalesce("removed_chars", F.lit(0)).alias("removed_chars"),
     )
 
 

@@ -96,5 +96,5 @@ def judge(pages: DataFrame, allow: Sequence[str], block: Sequence[str], listed:
     columns = ["id", "host", "path", "rule", "listed"]
     stop = F.when(F.col("rule").isNull(), F.col("listed")).otherwise(F.col("rule").isin(list(block)))
     return hits.select(columns).unionByName(rest.select(columns)).select(
-        F.col("id").alias(id_col), "host", "path", "rule", "listed",
-        F.when(stop, "block").otherwise("allow").alias("verdict"))
+        F.col("id").alias(id_col), "host", "path", "rule",
+        F.when(stop, "block").otherwise("allow").alias("verdict"), "listed")
