@@ -19,7 +19,6 @@
 
 from __future__ import annotations
 
-import functools
 import hashlib
 import io
 import json
@@ -47,11 +46,11 @@ SAMPLE_CHARS = 8_192
 DICTIONARY_BYTES = 65_536
 SHARD_CHARS = 64_000_000  # text that goes into one file
 ENCODE_CHARS = 1_000_000  # text that is encoded at once
-KNOWN_WORDS = 400_000  # words that an encoder remembers, twice
+KNOWN_WORDS = 200_000  # words that an encoder remembers, twice
 WORDS_AT_ONCE = 20_000
 OTHER_SPACING = re.compile(r" (?:\s|\Z)")  # a space that no word follows
 SPACE = "\u0120"  # how byte-level vocabularies write a space
-READ_BYTES = 16_000_000
+READ_BYTES = 4_000_000
 
 
 class Encoder:
@@ -112,11 +111,6 @@ class Encoder:
         return [first + b"".join(map(known, s[1:])) + self.end for first, s in zip(self._plain([s[0] for s in split]), split)]
 
 
-@functools.lru_cache(maxsize=1)
-def _encoder(definition: str, end_id: int) -> Encoder:
-    return Encoder(definition, end_id)
-
-
 def _serialized(texts: pd.Series, encoder: Encoder) -> Iterator[bytes]:
     """Each text's ids, encoded a bounded number of characters at a time."""
     texts = texts.fillna("")
@@ -138,7 +132,8 @@ def train_dictionary(docs: DataFrame, definition: str, end_id: int) -> bytes:
     sample = docs.where(F.length("text").between(1, SAMPLE_CHARS)).orderBy(F.xxhash64("doc_id", "text")).limit(SAMPLE_DOCS)
 
     def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        samples = [ids for b in batches for ids in _serialized(b["text"], _encoder(definition, end_id))]
+        encoder = Encoder(definition, end_id)
+        samples = [ids for b in batches for ids in _serialized(b["text"], encoder)]
         try:
             content = zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
         except zstandard.ZstdError:  # too few samples: their own bytes serve as the dictionary
@@ -170,7 +165,7 @@ def write(docs: DataFrame, path: str, definition: str, end_id: int = 0) -> None:
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         compressor = _codec(zstandard.ZstdCompressor, dictionary, level=3)
-        encoder = _encoder(definition, end_id)
+        encoder = Encoder(definition, end_id)
         width = encoder.id_type.itemsize
         header = struct.pack(HEADER, MAGIC, digest, width)
         yield pd.DataFrame({"piece": [header]})
