@@ -27,11 +27,10 @@ DAYS = "symbol string, trade_date date, n bigint, delivery bigint"
 
 def _within(flag: str, after: int, before: int) -> Column:
     """Whether a symbol's day holds rows up to ``after`` rows behind a flagged day, or ``before`` rows ahead of one."""
-    in_order = Window.partitionBy("symbol").orderBy("trade_date")
-    last = F.last(F.when(F.col(flag), F.col("_upto")), ignorenulls=True).over(
-        in_order.rowsBetween(Window.unboundedPreceding, 0))
-    following = F.first(F.when(F.col(flag), F.col("_upto") - F.col("n")), ignorenulls=True).over(
-        in_order.rowsBetween(0, Window.unboundedFollowing))
+    forward, backward = (Window.partitionBy("symbol").orderBy(o).rowsBetween(Window.unboundedPreceding, 0)
+                         for o in (F.asc("trade_date"), F.desc("trade_date")))
+    last = F.last(F.when(F.col(flag), F.col("_upto")), ignorenulls=True).over(forward)
+    following = F.last(F.when(F.col(flag), F.col("_upto") - F.col("n")), ignorenulls=True).over(backward)
     return F.coalesce(F.col("_upto") - F.col("n") < last + after, F.lit(False)) | F.coalesce(
         F.col("_upto") > following - before, F.lit(False))
 
