@@ -29,7 +29,7 @@ from collections.abc import Callable, Iterator
 from typing import BinaryIO
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -111,12 +111,21 @@ class Encoder:
         return [first + b"".join(map(known, s[1:])) + self.end for first, s in zip(self._plain([s[0] for s in split]), split)]
 
 
-def _serialized(texts: pd.Series, encoder: Encoder) -> Iterator[bytes]:
+def _serialized(texts: pa.Array, encoder: Encoder) -> Iterator[bytes]:
     """Each text's ids, encoded a bounded number of characters at a time."""
-    texts = texts.fillna("")
-    group = texts.str.len().cumsum() // ENCODE_CHARS
-    for _, part in texts.groupby(group.to_numpy(), sort=False):
-        yield from encoder.encode(part.tolist())
+    part, size = [], 0
+    for text in texts:
+        part.append(text.as_py() or "")
+        size += len(part[-1])
+        if size >= ENCODE_CHARS:
+            yield from encoder.encode(part)
+            part, size = [], 0
+    if part:
+        yield from encoder.encode(part)
+
+
+def _piece(name: str, content: bytes) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({name: pa.array([content], pa.binary())})
 
 
 def _codec(kind: type, dictionary: bytes, **options):
@@ -131,16 +140,16 @@ def train_dictionary(docs: DataFrame, definition: str, end_id: int) -> bytes:
     """
     sample = docs.where(F.length("text").between(1, SAMPLE_CHARS)).orderBy(F.xxhash64("doc_id", "text")).limit(SAMPLE_DOCS)
 
-    def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(definition, end_id)
         samples = [ids for b in batches for ids in _serialized(b["text"], encoder)]
         try:
             content = zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
         except zstandard.ZstdError:  # too few samples: their own bytes serve as the dictionary
             content = b"".join(samples)[-DICTIONARY_BYTES:]
-        yield pd.DataFrame({"content": [content]})
+        yield _piece("content", content)
 
-    return bytes(sample.repartition(1).mapInPandas(train, "content binary").first()["content"])
+    return bytes(sample.repartition(1).mapInArrow(train, "content binary").first()["content"])
 
 
 def _store(pieces: DataFrame, path: str) -> None:
@@ -163,29 +172,28 @@ def write(docs: DataFrame, path: str, definition: str, end_id: int = 0) -> None:
     _store(spark.createDataFrame([(bytearray(dictionary),)], "content binary").coalesce(1), f"{path}/dictionary")
     digest = hashlib.sha256(dictionary).digest()
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressor = _codec(zstandard.ZstdCompressor, dictionary, level=3)
         encoder = Encoder(definition, end_id)
         width = encoder.id_type.itemsize
         header = struct.pack(HEADER, MAGIC, digest, width)
-        yield pd.DataFrame({"piece": [header]})
+        yield _piece("piece", header)
         at, index = len(header) + LINE_END, []
         for batch in batches:
             frames = []
-            known = batch["doc_id"].notna()
-            for doc_id, known, ids in zip(batch["doc_id"].where(known, 0), known, _serialized(batch["text"], encoder)):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), _serialized(batch["text"], encoder), strict=True):
                 frames.append(compressor.compress(ids))
-                index.append((int(doc_id), known, at, len(frames[-1]), len(ids) // width))
+                index.append((doc_id or 0, doc_id is not None, at, len(frames[-1]), len(ids) // width))
                 at += len(frames[-1])
-            yield pd.DataFrame({"piece": [b"".join(frames)]})
+            yield _piece("piece", b"".join(frames))
             at += LINE_END
         table = np.array(index, list(INDEX))
-        yield pd.DataFrame({"piece": [table.tobytes() + struct.pack(TRAILER, at, len(table), MAGIC)]})
+        yield _piece("piece", table.tobytes() + struct.pack(TRAILER, at, len(table), MAGIC))
 
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     shards = max(spark.sparkContext.defaultParallelism, -(-chars // SHARD_CHARS))
     in_order = docs.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "text")
-    _store(in_order.mapInPandas(encode, "piece binary"), f"{path}/shards")
+    _store(in_order.mapInArrow(encode, "piece binary"), f"{path}/shards")
 
 
 class Shard:
@@ -224,30 +232,33 @@ def read_dictionary(spark: SparkSession, path: str) -> bytes:
     return bytes(files.first()["content"])[:-LINE_END]
 
 
-def _per_shard(spark: SparkSession, path: str, rows: Callable[[Shard], Iterator[pd.DataFrame]], schema: str) -> DataFrame:
+def _per_shard(spark: SparkSession, path: str, rows: Callable[[Shard], Iterator[dict]], schema: str) -> DataFrame:
     """What ``rows`` gives for every file, with the file's number as ``shard``."""
     dictionary = read_dictionary(spark, path)
     files = spark.read.format("binaryFile").load(f"{path}/shards").where("length > 0").select(
         F.regexp_extract("path", r"part-(\d+)", 1).cast("long").alias("shard"), "content")
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for number, content in zip(batch["shard"], batch["content"]):
-                for part in rows(Shard(io.BytesIO(content), dictionary)):
-                    yield part.assign(shard=number)
+            for number, content in zip(batch["shard"].to_pylist(), batch["content"]):
+                for part in rows(Shard(pa.BufferReader(content.as_buffer()), dictionary)):
+                    size = len(next(iter(part.values())))
+                    yield pa.RecordBatch.from_pydict({"shard": pa.array([number] * size, pa.int64()), **part})
 
-    return files.mapInPandas(read, f"shard long, {schema}")
+    return files.mapInArrow(read, f"shard long, {schema}")
 
 
-def _documents(shard: Shard) -> Iterator[pd.DataFrame]:
+def _documents(shard: Shard) -> Iterator[dict]:
     index = shard.index
     before = np.cumsum(index["n_tokens"]) - index["n_tokens"]
     group = np.cumsum(index["n_tokens"]) * 4 // READ_BYTES
     for rows in np.split(np.arange(len(index)), np.flatnonzero(np.diff(group)) + 1):
-        doc_id = pd.Series(index["doc_id"][rows], dtype="Int64").where(index["known"][rows] == 1)
-        ids = [shard.ids(r).astype("<u4").tobytes() for r in rows]
-        yield pd.DataFrame({"doc_id": doc_id, "before": before[rows].astype("int64"),
-                            "n_tokens": index["n_tokens"][rows].astype("int64"), "ids": ids})
+        yield {
+            "doc_id": pa.array(index["doc_id"][rows].copy(), pa.int64(), mask=index["known"][rows] == 0),
+            "before": pa.array(before[rows].astype("int64")),
+            "n_tokens": pa.array(index["n_tokens"][rows].astype("int64")),
+            "ids": pa.array([shard.ids(r).astype("<u4").tobytes() for r in rows], pa.binary()),
+        }
 
 
 def read(spark: SparkSession, path: str) -> DataFrame:
@@ -256,7 +267,7 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     ``ids`` are unsigned 32-bit little-endian integers.
     """
     documents = _per_shard(spark, path, _documents, "doc_id long, before long, n_tokens long, ids binary")
-    total = lambda shard: iter([pd.DataFrame({"total": [int(shard.index["n_tokens"].sum())]})])
+    total = lambda shard: iter([{"total": pa.array([int(shard.index["n_tokens"].sum())])}])
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
     starts = _per_shard(spark, path, total, "total long").select(
         "shard", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("first"))
