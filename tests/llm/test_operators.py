@@ -200,7 +200,7 @@ def test_language_model_tells_rare_words_from_random_letters(spark):
     rows += [(1_000, f"{words[0]} tonmoderemobleest {words[1]}"), (1_001, f"{words[0]} xqzvkjwphfyucqxzk {words[1]}")]
     got = {r.doc_id: r for r in lm_score.score(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got[1_000].log_likelihood > got[1_001].log_likelihood + 5 and got[1_000].n_tokens == 3
-    tokens = lm_score.Tokens([" the", "re", " "])
+    tokens = lm_score.Tokens([b" the", b"re", b" "])
     assert len({tuple(tokens[w]) for w in ["there", "the", "re", "thé", "qz", "zq", *WORDS]}) == 6 + len(set(WORDS))
 
 
