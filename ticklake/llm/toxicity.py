@@ -3,7 +3,7 @@
 The categories are predicted one after another by logistic models over the
 words of a text and their stems.  Each model also gets the probabilities of the
 earlier categories.  For training, these come from models that haven't seen the
-document (out-of-fold predictions), so a later model learns how far an earlier
+document, neither its words nor its labels (out-of-fold predictions), so a later model learns how far an earlier
 one can be trusted.
 
 The chain is fitted on at most ``SAMPLE_ROWS`` labelled documents, drawn by a
@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 SAMPLE_ROWS = 20_000
 MAX_FEATURES = 2_000
+LEAST_SEEN = 3
 FOLDS = 5
 STEPS = 150
 PENALTY = 1e-4
@@ -65,24 +66,26 @@ class Lookup(dict):
         return sorted({c for w in set((text or "").split()) for c in self[w]})
 
 
-def choose(texts: Sequence[str], positive: np.ndarray) -> dict[str, int]:
-    """The features that speak most for the positive documents, by likelihood ratio.
+def likely_features(texts: Sequence[str], positive: np.ndarray) -> list[str]:
+    """The features that ``LEAST_SEEN`` positive documents have at least."""
+    seen = Counter(f for t, y in zip(texts, positive) if y for f in {f for w in set(t.split()) for f in features(w)})
+    return [f for f, n in seen.items() if n >= LEAST_SEEN]
+
+
+def choose(row: np.ndarray, column: np.ndarray, width: int, positive: np.ndarray, use: np.ndarray) -> np.ndarray:
+    """The columns that speak most for the positive ones of the rows ``use``, by likelihood ratio.
 
-    Each occurs in three of them at least, and twice as often as elsewhere.
+    Each occurs in ``LEAST_SEEN`` of them at least, and twice as often as elsewhere.
     """
-    seen = Counter(f for t, y in zip(texts, positive) if y for f in {f for w in set(t.split()) for f in features(w)})
-    names = [f for f, n in seen.items() if n >= 3]
-    lookup = Lookup({f: i for i, f in enumerate(names)})
-    a, b = np.array([seen[f] for f in names], float), np.zeros(len(names))
-    for text, y in zip(texts, positive):
-        if not y:
-            b[lookup.document(text)] += 1
-    n, m = max(positive.sum(), 1), max((~positive).sum(), 1)
+    a = np.bincount(column[(use & positive)[row]], minlength=width).astype(float)
+    b = np.bincount(column[(use & ~positive)[row]], minlength=width).astype(float)
+    seen = np.flatnonzero(a >= LEAST_SEEN)
+    a, b, n, m = a[seen], b[seen], max((use & positive).sum(), 1), max((use & ~positive).sum(), 1)
     both = (a + b) / (n + m)
     gain = a * np.log(a / (n * both)) + b * np.log((b + 0.5) / (m * both + 0.5))
     gain[a / n < 2 * b / m] = 0
     best = np.argsort(-gain, kind="stable")[:MAX_FEATURES]
-    return {names[i]: k for k, i in enumerate(best[gain[best] > 5])}
+    return seen[best[gain[best] > 5]]
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -92,10 +95,9 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 class Sparse:
     """Rows of distinct columns, with a few dense columns beside them."""
 
-    def __init__(self, rows: Sequence[Sequence[int]], width: int, dense: np.ndarray):
-        self.row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-        self.column = np.fromiter((c for r in rows for c in r), np.int64, len(self.row))
-        self.n, self.width, self.dense = len(rows), width, np.column_stack([dense, np.ones(len(rows))])
+    def __init__(self, row: np.ndarray, column: np.ndarray, width: int, dense: np.ndarray):
+        self.row, self.column, self.n, self.width = row, column, len(dense), width
+        self.dense = np.column_stack([dense, np.ones(len(dense))])
 
     def scores(self, w: np.ndarray) -> np.ndarray:
         return np.bincount(self.row, w[self.column], self.n) + self.dense @ w[self.width:]
@@ -124,15 +126,28 @@ def fit_chain(texts: Sequence[str], labels: np.ndarray, folds: np.ndarray) -> li
         if not y.any():
             earlier = np.column_stack([earlier, np.zeros(len(y))])
             continue
-        columns = choose(texts, y)
-        lookup = Lookup(columns)
-        x = Sparse([lookup.document(t) for t in texts], len(columns), earlier)
+        likely = likely_features(texts, y)
+        lookup = Lookup({f: i for i, f in enumerate(likely)})
+        found = [np.array(lookup.document(t), np.int32) for t in texts]
+        row, column = np.repeat(np.arange(len(y)), [len(f) for f in found]), np.concatenate(found)
+
+        def fit(use: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            """Columns chosen and weights learned on the rows ``use`` alone, and the probabilities of all rows."""
+            chosen = choose(row, column, len(likely), y, use)
+            at = np.full(len(likely), -1)
+            at[chosen] = np.arange(len(chosen))
+            held = at[column] >= 0
+            x = Sparse(row[held], at[column[held]], len(chosen), earlier)
+            weights = logistic(x, y, use)
+            return chosen, weights, sigmoid(x.scores(weights))
+
         unseen = np.zeros(len(y))
         for fold in range(FOLDS):
             held = folds == fold
-            unseen[held] = sigmoid(x.scores(logistic(x, y, ~held)))[held]
-        names = [*columns, *(f"<{i}>" for i in range(k)), "<constant>"]
-        model += [(k, name, float(w)) for name, w in zip(names, logistic(x, y, np.ones(len(y), bool)))]
+            unseen[held] = fit(~held)[2][held]
+        chosen, weights, _ = fit(np.ones(len(y), bool))
+        names = [*(likely[i] for i in chosen), *(f"<{i}>" for i in range(k)), "<constant>"]
+        model += [(k, name, float(w)) for name, w in zip(names, weights)]
         earlier = np.column_stack([earlier, unseen])
     return model
 
