@@ -107,7 +107,7 @@ def furniture(documents: DataFrame, id_col: str, text_col: str, host_col: str,
     A line goes if documents of its host hold it in more than ``max_docs``
     different surroundings.  These are the nearest lines before and after it
     that at most ``max_docs`` documents hold, so the lines of a menu don't
-    shield each other.  Every aggregation is combined before its shuffle, so a
+    shield each other; for a page without such lines it is the page itself.  Every aggregation is combined before its shuffle, so a
     line or a host that fills a third of the table adds one row per task and
     group.
     """
@@ -134,9 +134,11 @@ def furniture(documents: DataFrame, id_col: str, text_col: str, host_col: str,
 
     shared = (
         among(held, frequent, "left")
-        .select(*doc, "line", "chars", "at_line", nearest(F.asc("at")).alias("before"), nearest(F.desc("at")).alias("after"))
+        .select(*doc, "line", "chars", "at_line", nearest(F.asc("at")).alias("before"), nearest(F.desc("at")).alias("after"),
+                F.bit_xor("line").over(Window.partitionBy(*doc)).alias("page"))
         .where("at_line is not null")
-        .groupBy(*doc, "line").agg(F.sum("chars").alias("chars"), F.min(F.struct("before", "after")).alias("around"))
+        .groupBy(*doc, "line").agg(F.sum("chars").alias("chars"), F.min(F.struct(
+            "before", "after", F.when(F.coalesce("before", "after").isNull(), F.col("page")).alias("page"))).alias("around"))
     )
     furnishing = (
         shared.select("host", "line", "around").distinct()
