@@ -77,6 +77,22 @@ def test_html_main_text():
     assert html_text.main_text(None) == "" and html_text.main_text("<p>" * 5_000 + "deep") == "deep"
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='content has-sidebar'><h1>Title</h1><p>{0}</p><p>{1}</p></div>",
+    "<form id=page><nav>Menu</nav><div><h1>Title</h1><p>{0}</p><p>{1}</p></div></form>",
+    "<form id=page><div><h2>Title</h2><p>{0}</p><p>{1}</p></div></form><footer>End</footer>",
+    "<h1>Title</h1><div><p>{0}</p></div><div><p>{1}</p></div><div><a href=x>More pages</a></div>",
+    "<article><header class='entry-header'><h1>Title</h1></header><p>{0}</p><p>{1}</p></article><div class=sidebar><p>Else</p></div>",
+])
+def test_html_keeps_titles_wrapped_pages_and_closing_parts(page):
+    first, last = "Some running text is here. " * 9, "And some closing words. " * 5
+    assert html_text.main_text(f"<body>{page.format(first, last)}</body>") == f"Title\n{first.strip()}\n{last.strip()}"
+
+
+def test_html_reads_malformed_pages_whole():
+    assert html_text.main_text("<b>" * 20_000 + "x" + "</i>" * 20_000 + "<p>y" * 20_000) == "\n".join(["x", *["y"] * 20_000])
+
+
 def test_simhash_finds_every_link(spark):
     ensure_checkpoint_dir(spark)
     draw = np.random.default_rng(0)

@@ -9,7 +9,8 @@ the main text.
 
 Elements that say what they are (menus, headers, footers, sidebars, notices,
 adverts, forms, comments, by tag, role, class or id) are left out first, and so
-are scripts and styles.  White space inside a block becomes one space, and
+are scripts and styles.  A form or division that wraps the page itself stays.
+Titles and running text beside the chosen element belong to it too.  White space inside a block becomes one space, and
 blocks are joined by line feeds in page order; nothing else is dropped.
 
 Defined results for odd rows: null, empty or text-free HTML gives an empty
@@ -22,6 +23,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -41,6 +43,11 @@ BLOCKS = frozenset(
     "h1 h2 h3 h4 h5 h6 header hr html legend li main nav ol p pre section summary table tbody td tfoot th thead tr ul"
     .split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: A class name that starts so tells what an element has, not what it is.
+HAS = re.compile(r"(?:^|(?<=\s))(?:has|with|no|without)[_-]\S+", re.I)
+HEADINGS = frozenset("h1 h2 h3".split())
+PAGE_TAGS = frozenset("h1 article main".split())
+WRAPPERS = frozenset("form div section table".split())
 #: An opening tag ends these, when they are open inside the nearest of the second set.
 ENDS = {"li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr": ("tr td th", "table"),
         "td": ("td th", "table tr"), "th": ("td th", "table tr"), "option": ("option", "select")}
@@ -61,20 +68,21 @@ class Element:
         return (p for p in self.parts if isinstance(p, Element))
 
 
-def _is_noise(tag: str, attributes: list[tuple[str, str | None]], inside: frozenset[str]) -> bool:
-    if tag in HIDDEN or tag in NOISE_TAGS or (tag == "header" and not inside & {"article", "main"}):
+def _is_noise(tag: str, attributes: list[tuple[str, str | None]], in_article: bool) -> bool:
+    if tag in HIDDEN or tag in NOISE_TAGS or (tag == "header" and not in_article):
         return True
-    if tag in ("html", "body", "article", "main"):
+    if tag in ("html", "body", "article", "main", "header"):
         return False
     given = dict(attributes)
     return (given.get("role") in NOISE_ROLES or "hidden" in given or given.get("aria-hidden") == "true"
-            or any(NOISE_NAMES.search(given.get(k) or "") for k in ("class", "id")))
+            or any(NOISE_NAMES.search(HAS.sub("", given.get(k) or "")) for k in ("class", "id")))
 
 
 class _Tree(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Element("html", None)
+        self.open = Counter(["html"])
 
     def _open(self) -> Iterator[Element]:
         at: Element | None = self.at
@@ -82,12 +90,23 @@ class _Tree(HTMLParser):
             yield at
             at = at.parent
 
+    def _leave(self, element: Element) -> None:
+        """Closes an element and all that is open in it."""
+        while self.at is not element:
+            self.open[self.at.tag] -= 1
+            self.at = self.at.parent
+        if element is not self.root:
+            self.open[element.tag] -= 1
+            self.at = element.parent
+
     def _end(self, tags: str, within: str) -> None:
+        if not any(self.open[t] for t in tags.split()):
+            return
         for e in self._open():
             if e.tag in within.split():
                 return
             if e.tag in tags.split() and e.parent is not None:
-                self.at = e.parent
+                self._leave(e)
                 if " " not in tags:
                     return
 
@@ -98,21 +117,23 @@ class _Tree(HTMLParser):
             self._end(*ENDS[tag])
         elif tag in BLOCKS:
             self._end("p", "button table td th li div article section body html")
-        inside = frozenset(e.tag for e in self._open()) if tag == "header" else frozenset()
-        new = Element(tag, self.at, _is_noise(tag, attrs, inside))
+        new = Element(tag, self.at, _is_noise(tag, attrs, self.open["article"] + self.open["main"] > 0))
         self.at.parts.append(new)
         if tag not in VOID:
             self.at = new
+            self.open[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
         if tag not in VOID and tag in ("path", "circle", "rect"):
-            self.at = self.at.parent or self.root
+            self._leave(self.at)
 
     def handle_endtag(self, tag):
+        if not self.open[tag]:  # a stray end tag
+            return
         for e in self._open():
             if e.tag == tag:
-                self.at = e.parent or self.root
+                self._leave(e)
                 return
             if e.tag in BLOCKS and tag not in BLOCKS:  # a stray inline end tag
                 return
@@ -153,8 +174,27 @@ def _measure(elements: list[Element]) -> None:
             e.density = e.chars / max(e.tags, 1) * math.log(max(ratio, 1.0)) / math.log(max(base, 1.0) + math.e - 1)
 
 
-def _main(elements: list[Element]) -> Element:
+def _keep_wrappers(elements: list[Element], body: Element) -> None:
+    """Noise that holds most of the body's text, with its title, an article or a long paragraph, is the page itself."""
+    holds: set[int] = set()
+    for e in reversed(elements):
+        if e.parent is not None and (e.tag in PAGE_TAGS or id(e) in holds or e.tag == "p" and 4 * e.chars > body.chars):
+            holds.add(id(e.parent))
+    for e in elements:
+        if e.noise and e.tag in WRAPPERS and id(e) in holds and 2 * e.chars > body.chars:
+            e.noise = False
+
+
+def _belongs(e: Element, body: Element) -> bool:
+    """Whether an element beside the main one is a title or running text."""
+    return not e.noise and e.chars > 0 and 2 * e.link_chars < e.chars and (
+        e.tag in HEADINGS or 2 * e.density >= body.density)
+
+
+def _main(elements: list[Element]) -> list[Element]:
+    """The elements that make up the main text, in page order."""
     body = next((e for e in elements if e.tag == "body"), elements[0])
+    _keep_wrappers(elements, body)
     clean, stack = [], [body]
     while stack:
         clean.append(e := stack.pop())
@@ -165,7 +205,11 @@ def _main(elements: list[Element]) -> Element:
         if best.density >= body.density:
             chosen = best
         best = best.parent
-    return chosen
+    if chosen is body or chosen.parent is None:
+        for e in chosen.children():  # blocks of links alone are menus
+            e.noise |= e.tag in BLOCKS and 0 < e.chars == e.link_chars
+        return [chosen]
+    return [e for e in chosen.parent.children() if e is chosen or _belongs(e, body)]
 
 
 def _blocks(root: Element) -> Iterator[str]:
@@ -196,7 +240,7 @@ def main_text(html: str | None) -> str:
     tree.close()
     elements = _ordered(tree.root)
     _measure(elements)
-    return "\n".join(_blocks(_main(elements)))
+    return "\n".join(text for e in _main(elements) for text in _blocks(e))
 
 
 def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
