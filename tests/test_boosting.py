@@ -1,0 +1,48 @@
+"""Boosted trees: one job a level, plain rules learnt, odd values scored."""
+
+import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
+
+from ticklake.plans import boosting
+
+
+def _rows(spark):
+    """A label of two steps over two of three inputs; made up for the test."""
+    rows = spark.range(4000).select(
+        F.array((F.col("id") % 20).cast("double"), (F.col("id") % 7).cast("double"), F.lit(1.0)).alias("x"))
+    return rows.select(
+        array_to_vector("x").alias("features"),
+        (F.when(F.col("x")[0] > 9, 8.0).otherwise(2.0) + F.when(F.col("x")[1] > 3, 1.0).otherwise(0.0)).alias("label"))
+
+
+def _fit(rows, **other):
+    return boosting.fit(rows, "features", "label", **{
+        "trees": 30, "depth": 3, "step": 0.1, "rate": 0.8, "per_split": 2, "seed": 42, **other})
+
+
+def test_steps_are_learnt_and_a_fit_repeats(spark):
+    rows = _rows(spark).repartition(3, "label").persist()
+    model = _fit(rows)
+    scored = model.transform(rows)
+    assert scored.agg(F.max(F.abs(F.col("prediction") - F.col("label")))).first()[0] < 0.1
+    assert _fit(rows).getOrDefault("trees") == model.getOrDefault("trees")
+    odd = spark.createDataFrame([([float("inf"), 5.0, -float("inf")],)], "x array<double>")
+    assert abs(model.transform(odd.select(array_to_vector("x").alias("features"))).first()["prediction"] - 9) < 0.1
+
+
+def test_a_level_takes_one_job(spark):
+    rows = _rows(spark).persist()
+    rows.count()
+    context = spark.sparkContext
+    context.setJobGroup("levels", "trees of one fit")
+    try:
+        _fit(rows, trees=10)
+        assert len(context.statusTracker().getJobIdsForGroup("levels")) <= 10 * 3 + 2
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_ranges_count_the_edges_below(spark):
+    edges = np.array([[1.0, 2.0, np.inf]])
+    assert boosting.binned(np.array([[0.5], [1.0], [1.5], [2.5], [np.inf]]), edges).ravel().tolist() == [0, 0, 1, 2, 2]

@@ -1,0 +1,218 @@
+"""Gradient-boosted regression trees, grown level by level from histograms.
+
+Each input is cut into ``BINS`` ranges once, so a row takes a byte per input
+and a number for its error so far.  These blocks stay spread over the cluster.
+A level of a tree takes one job: every task sums the errors of its rows by node
+and range, and the driver picks the splits from the added histograms, whose
+size doesn't depend on the number of rows.
+"""
+
+from __future__ import annotations
+
+import json
+
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
+from pyspark.ml import Model
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ticklake.session import ensure_checkpoint_dir
+
+BINS = 32
+BLOCK_ROWS = 16_384  # small enough for a core's cache
+QUANTILES = 256  # points that describe an input's distribution in one partition
+CHECKPOINT_TREES = 25
+
+
+def binned(rows: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """The range of every value, by its input's ascending upper edges."""
+    out = np.zeros(rows.shape, np.uint8)
+    for i, of_input in enumerate(edges):
+        values, ranges = rows[:, i].copy(), np.zeros(len(rows), np.uint8)
+        for edge in of_input:
+            ranges += values > edge
+        out[:, i] = ranges
+    return out
+
+
+def reached(bins: np.ndarray, inputs: np.ndarray, cuts: np.ndarray, level: int) -> np.ndarray:
+    """The node of its ``level`` that each row reaches; a tree's nodes are numbered from the top, row by row."""
+    node = np.zeros(len(bins), np.intp)
+    flat, start = bins.ravel(), np.arange(len(bins)) * bins.shape[1]
+    for _ in range(level):
+        right = flat.take(start + inputs.take(node)) > cuts.take(node)
+        node += node
+        node += 1
+        node += right
+    return node - (2 ** level - 1)
+
+
+def _weighted(points: np.ndarray, weights: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """Per column, the points below which lie the given shares of all weight."""
+    order = np.argsort(points, axis=0, kind="stable")
+    upto = np.cumsum(weights[order], axis=0)
+    return np.stack([points[order[np.searchsorted(upto[:, i], shares * upto[-1, i]), i], i]
+                     for i in range(points.shape[1])], axis=1)
+
+
+def _described(blocks):
+    """One partition's rows as ``QUANTILES`` points per input, with their weight."""
+    middles = (np.arange(QUANTILES) + 0.5) / QUANTILES
+    points, weights = [], []
+    for _, rows, _ in blocks:
+        points.append(np.sort(rows.T, axis=1)[:, (middles * len(rows)).astype(int)].T)
+        weights.append(np.full(QUANTILES, len(rows) / QUANTILES))
+    if points:
+        weights = np.concatenate(weights)
+        yield _weighted(np.concatenate(points), weights, middles), weights.sum()
+
+
+def _edges(blocks: RDD) -> np.ndarray:
+    """Upper edges that cut each input's values into ranges of about equal size."""
+    described = blocks.mapPartitions(_described).collect()  # QUANTILES points a partition
+    points = np.concatenate([p for p, _ in described])
+    weights = np.concatenate([np.full(QUANTILES, w / QUANTILES) for _, w in described])
+    edges = np.full((points.shape[1], BINS - 1), np.inf)
+    for i, of_input in enumerate(_weighted(points, weights, np.arange(1, BINS) / BINS).T):
+        found = np.unique(of_input)
+        edges[i, :len(found)] = found
+    return edges
+
+
+def _packed(batches):
+    """Rows in blocks of arrays: inputs and labels."""
+    held, n = [], 0
+
+    def block():
+        table = pa.Table.from_batches(held).combine_chunks()
+        return pa.RecordBatch.from_pydict({
+            "inputs": pa.array([table["inputs"].combine_chunks().flatten().to_numpy().tobytes()], pa.binary()),
+            "label": pa.array([table["label"].to_numpy().tobytes()], pa.binary())})
+
+    for batch in batches:
+        if batch.num_rows:
+            held.append(batch)
+            n += batch.num_rows
+        if n >= BLOCK_ROWS:
+            yield block()
+            held, n = [], 0
+    if held:
+        yield block()
+
+
+def _numbered(partition: int, rows):
+    for i, row in enumerate(rows):
+        label = np.frombuffer(row["label"])
+        yield (partition, i), np.frombuffer(row["inputs"]).reshape(len(label), -1), label
+
+
+def _histograms(blocks, inputs, cuts, level, chosen, rate, seed):
+    """Rows and errors by node, chosen input and range, over one partition's draw of rows."""
+    nodes, k = chosen.shape
+    size = nodes * k * BINS
+    counts, sums = np.zeros(size), np.zeros(size)
+    for place, bins, errors in blocks:
+        drawn = np.flatnonzero(np.random.default_rng([*seed, *place]).random(len(bins), np.float32) < rate)
+        bins, errors = bins.take(drawn, axis=0), errors.take(drawn)
+        node = reached(bins, inputs, cuts, level)
+        flat, start = bins.ravel(), np.arange(len(bins)) * bins.shape[1]
+        first = node * (k * BINS)
+        for j, of_node in enumerate(chosen.T.copy()):
+            cell = flat.take(start + of_node.take(node)) + (first + j * BINS)
+            counts += np.bincount(cell, minlength=size)
+            sums += np.bincount(cell, errors, size)
+    yield np.stack([counts, sums]).reshape(2, nodes, k, BINS)
+
+
+def _grown(blocks: RDD, depth: int, n_inputs: int, per_split: int, rate: float, seed: tuple[int, int]):
+    """One tree: the input and range that each node splits at, and the mean error in each leaf."""
+    draw = np.random.default_rng(seed)
+    inputs, cuts = np.zeros(2 ** depth - 1, np.intp), np.full(2 ** depth - 1, BINS, np.intp)
+    means, ended = np.zeros(1), np.zeros(1, bool)
+    for level in range(depth):
+        chosen = np.stack([draw.choice(n_inputs, per_split, replace=False) for _ in range(2 ** level)])
+        found = blocks.mapPartitions(
+            lambda part: _histograms(part, inputs, cuts, level, chosen, rate, seed)).collect()
+        left = np.cumsum(sum(found), axis=3)
+        whole = left[..., -1:]
+        right = whole - left
+        with np.errstate(divide="ignore", invalid="ignore"):
+            gain = left[1] ** 2 / left[0] + right[1] ** 2 / right[0] - whole[1] ** 2 / whole[0]
+        gain = np.where((left[0] > 0) & (right[0] > 0), gain, 0).reshape(2 ** level, -1)
+        best = gain.argmax(axis=1)
+        node = np.arange(2 ** level)
+        if level == 0:
+            means = whole[1, :, 0, 0] / np.maximum(whole[0, :, 0, 0], 1)
+        ended = ended | (gain[node, best] <= 0)
+        j, cut = best // BINS, best % BINS
+        here = slice(2 ** level - 1, 2 ** (level + 1) - 1)
+        inputs[here] = chosen[node, j]
+        cuts[here] = np.where(ended, BINS, cut)  # rows of an ended node all go left
+        sides = np.stack([s[1, node, j, cut] / np.maximum(s[0, node, j, cut], 1) for s in (left, right)], axis=1)
+        means = np.where(ended[:, None], means[:, None], sides).ravel()
+        ended = np.repeat(ended, 2)
+    return inputs, cuts, means
+
+
+def fit(rows: DataFrame, features: str, label: str, trees: int, depth: int, step: float, rate: float,
+        per_split: int, seed: int) -> BoostedTrees:
+    """Boosted trees for squared error.
+
+    ``features`` is a vector column.  Each tree learns from a new draw of
+    ``rate`` of the rows, and each split looks at ``per_split`` inputs drawn for
+    it.  The first tree counts in full, each later one by ``step`` times the
+    loss's gradient, which is twice the error.  The same rows in the same
+    partitions and order give the same trees.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    arrays = rows.select(vector_to_array(features).alias("inputs"), F.col(label).cast("double").alias("label"))
+    given = arrays.mapInArrow(_packed, "inputs binary, label binary").rdd.mapPartitionsWithIndex(_numbered).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    edges = _edges(given)
+    state = given.map(lambda b: (b[0], binned(b[1], edges), b[2])).persist(StorageLevel.MEMORY_AND_DISK)
+    older, grown = given, []
+    for number in range(trees):
+        inputs, cuts, means = _grown(state, depth, len(edges), per_split, rate, (seed, number))
+        older.unpersist()
+        values = means * (1.0 if number == 0 else 2 * step)
+        grown.append((inputs.tolist(), cuts.tolist(), values.tolist()))
+        older, state = state, _corrected(state, inputs, cuts, values, depth).persist(StorageLevel.MEMORY_AND_DISK)
+        if number % CHECKPOINT_TREES == CHECKPOINT_TREES - 1 and number + 1 < trees:
+            state.checkpoint()
+    older.unpersist()
+    state.unpersist()
+    return BoostedTrees()._set(
+        featuresCol=features, trees=json.dumps({"depth": depth, "edges": edges.tolist(), "trees": grown}))
+
+
+def _corrected(blocks: RDD, inputs, cuts, values, depth: int) -> RDD:
+    """The blocks with a finished tree's part taken off their errors."""
+    return blocks.map(lambda b: (b[0], b[1], b[2] - values[reached(b[1], inputs, cuts, depth)]))
+
+
+class BoostedTrees(Model, DefaultParamsReadable, DefaultParamsWritable):
+    """Fitted trees; adds ``prediction`` to rows with a vector of inputs."""
+
+    featuresCol = Param(Params._dummy(), "featuresCol", "vector column of inputs", TypeConverters.toString)
+    trees = Param(Params._dummy(), "trees", "edges, splits and leaf values as JSON", TypeConverters.toString)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        fitted = json.loads(self.getOrDefault("trees"))
+        depth, edges = fitted["depth"], np.array(fitted["edges"])
+        trees = [tuple(np.array(part) for part in tree) for tree in fitted["trees"]]
+
+        def predict(inputs: pa.Array) -> pa.Array:
+            bins = binned(inputs.flatten().to_numpy().reshape(len(inputs), len(edges)), edges)
+            total = np.zeros(len(bins))
+            for split_inputs, cuts, values in trees:
+                total += values[reached(bins, split_inputs, cuts, depth)]
+            return pa.array(total)
+
+        # Filters on the prediction would otherwise compute it a second time.
+        predicted = F.arrow_udf(predict, "double").asNondeterministic()
+        return dataset.withColumn("prediction", predicted(vector_to_array(self.getOrDefault("featuresCol"))))

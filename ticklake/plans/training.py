@@ -32,7 +32,7 @@ def train_and_publish(stored: DataFrame, registry: M.ModelRegistry, params: M.Gb
     Returns None when fewer than 500 stored items exist (counted before
     cleaning), and nothing is trained.
     """
-    gate = history.training_gate(stored, M.MIN_TRAINING_ROWS).first()
+    gate = history.training_gate(stored, M.MIN_TRAINING_ROWS).select("can_train").first()
     if not gate["can_train"]:
         return None
     rows = M.random_split(history.feature_table(stored)).persist()
