@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,6 +59,7 @@ def prediction_accuracy(predictions: DataFrame, stored: DataFrame, horizon: int
     )
 
 
+WEEKS_AT_ONCE = 4
 BACKTEST = T.StructType([
     T.StructField("week_start", T.DateType()),
     T.StructField("training_rows", T.LongType()),
@@ -86,15 +90,18 @@ def walk_forward(featured: DataFrame, params: M.GbtParams = M.GbtParams(),
     rows = featured.where(complete).withColumn("_week", week_start(F.col("event_time"))).withColumn(
         "_known", week_start(F.col("label_time")))
     counts = rows.groupBy("_week", "_known").count().collect()  # two or three rows per week
-    results = []
-    for week in sorted({c["_week"] for c in counts}):
-        training_rows = sum(c["count"] for c in counts if c["_known"] < week)
-        if training_rows < min_rows:
-            continue
+    learnt = {week: sum(c["count"] for c in counts if c["_known"] < week) for week in {c["_week"] for c in counts}}
+
+    def measured(week):
         fitted = M.fit(rows.where(F.col("_known") < F.lit(week)), params)
         tested = rows.where(F.col("_week") == F.lit(week))
         model = M.regression_metrics(fitted.transform(tested)).first()
         unchanged = M.regression_metrics(tested, prediction="price").first()
-        results.append((week, training_rows, model["n"], model["rmse"], model["mae"], model["r2"],
-                        unchanged["rmse"], unchanged["mae"]))
+        return (week, learnt[week], model["n"], model["rmse"], model["mae"], model["r2"],
+                unchanged["rmse"], unchanged["mae"])
+
+    # A fit is many short jobs, so several at once fill the cores that one leaves idle.
+    with ThreadPoolExecutor(WEEKS_AT_ONCE) as pool:
+        results = list(pool.map(inheritable_thread_target(featured.sparkSession)(measured),
+                                sorted(week for week, n in learnt.items() if n >= min_rows)))
     return featured.sparkSession.createDataFrame(results, BACKTEST)
