@@ -7,20 +7,19 @@ model version names.
 
 from __future__ import annotations
 
-import math
 import time
 import uuid
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticklake import schemas
 from ticklake.functions import numeric as N
-from ticklake.plans import boosting
 
 INPUTS = list(schemas.MODEL_INPUTS)
 SEED = 42
@@ -38,9 +37,9 @@ class GbtParams:
     max_depth: int = 5
     step_size: float = 0.1
     subsampling_rate: float = 0.8
-    inputs_per_split: int = math.ceil(math.sqrt(len(INPUTS)))
+    feature_subset: str = "sqrt"
     seed: int = SEED
-    partitions: int | None = None  # layout of the training rows; default: one per core
+    partitions: int | None = None  # layout of the training rows; default: the session's shuffle partitions
 
 
 def assembler() -> VectorAssembler:
@@ -112,6 +111,23 @@ def scaler_model(train: DataFrame):
     return StandardScaler(inputCol="features", outputCol="scaled", withMean=True, withStd=True).fit(train)
 
 
+def pipeline(params: GbtParams = GbtParams()) -> Pipeline:
+    gbt = GBTRegressor(
+        featuresCol="scaled",
+        labelCol="label",
+        predictionCol="prediction",
+        maxIter=params.max_iter,
+        maxDepth=params.max_depth,
+        stepSize=params.step_size,
+        subsamplingRate=params.subsampling_rate,
+        featureSubsetStrategy=params.feature_subset,
+        lossType="squared",
+        seed=params.seed,
+    )
+    scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=True, withStd=True)
+    return Pipeline(stages=[assembler(), scaler, gbt])
+
+
 def fit(train: DataFrame, params: GbtParams = GbtParams()) -> PipelineModel:
     """Fit on a fixed layout of the training rows, so the fit does not depend on row order.
 
@@ -120,16 +136,9 @@ def fit(train: DataFrame, params: GbtParams = GbtParams()) -> PipelineModel:
     """
     finite = F.forall(F.array(*INPUTS, "label"), lambda x: F.abs(x) < float("inf"))
     train = train.observe("fit_rows", F.count("*").alias("given"), F.count_if(~finite).alias("infinite")).where(finite)
-    spark = train.sparkSession
-    # Trees take hundreds of short jobs, so more tasks than cores would only cost time.
-    n = params.partitions or min(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    laid_out = assemble(train.select("trade_id", *INPUTS, "label").repartition(n, "trade_id").sortWithinPartitions("trade_id"))
-    scaler = scaler_model(laid_out)
-    trees = boosting.fit(
-        scaler.transform(laid_out), "scaled", "label", trees=params.max_iter, depth=params.max_depth,
-        step=params.step_size, rate=params.subsampling_rate, per_split=params.inputs_per_split, seed=params.seed)
-    return PipelineModel(stages=[assembler(), scaler, trees])
+    n = params.partitions or int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    laid_out = train.repartition(n, "trade_id").sortWithinPartitions("trade_id")
+    return pipeline(params).fit(laid_out)
 
 
 def regression_metrics(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
