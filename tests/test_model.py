@@ -83,6 +83,23 @@ def test_learnable_series_and_round_trip(spark, scratch):
     assert joined.filter(F.col("prediction") != F.col("p2")).count() == 0
 
 
+def test_training_rows_lie_in_a_partition_per_core(spark, monkeypatch):
+    class Layout:
+        def fit(self, rows):
+            return rows.rdd.getNumPartitions(), rows.count()
+
+    monkeypatch.setattr(M, "pipeline", lambda params: Layout())
+    table = history.feature_table(_stored(spark, 600))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        assert M.fit(table) == (spark.sparkContext.defaultParallelism, table.count())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert M.training_partitions(30_000_000, cores=12, most=200) == 24
+    assert M.training_partitions(30_000_000, cores=12, most=8) == 8
+
+
 def test_incomplete_version_is_not_loaded(spark, scratch):
     registry = M.ModelRegistry(spark, f"{scratch}/models")
     fit = training.train_and_publish(_stored(spark, 600), registry, M.GbtParams(max_iter=3))
