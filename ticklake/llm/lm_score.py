@@ -42,7 +42,7 @@ WIDTH = 16
 ROUNDS = 3
 FIRST_BATCH, BATCH = 256, 16384
 RATE = 0.1
-CHUNK = 1 << 14
+CHUNK = 1 << 15
 PIECE_BYTES = 6
 HELD_WORDS = 500_000
 MERGE_TASKS = 16
@@ -66,7 +66,7 @@ class Tokens:
 
     def found(self, words: Iterable[str]) -> Iterator[tuple[int, int]]:
         """(place of its last byte, token) for all words joined, a blank before each."""
-        joined = "".join(f" {w}" for w in words).encode("utf-8", "replace").decode("latin-1")
+        joined = " ".join(["", *words]).encode("utf-8", "replace").decode("latin-1")
         return self.pieces.iter_long(joined)
 
     def __getitem__(self, word: str) -> list[int]:
@@ -118,9 +118,9 @@ class Network:
     def log_probabilities(self, near: np.ndarray, token: np.ndarray) -> np.ndarray:
         order, parts = _by_class(token)
         h, place = self.hidden(near[order]), token[order] // CLASSES
-        likely = _chosen(_softmax(h @ self.to_class), token[order] % CLASSES)
+        likely = _chosen(h @ self.to_class, token[order] % CLASSES)
         for c, rows in parts:
-            likely[rows] *= _chosen(_softmax(h[rows] @ self.to_token[c]), place[rows])
+            likely[rows] *= _chosen(h[rows] @ self.to_token[c], place[rows])
         found = np.empty(len(token), np.float32)
         found[order] = np.log(np.maximum(likely, 1e-30))
         return found
@@ -161,14 +161,22 @@ def _by_class(token: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
     return np.argsort(kind, kind="stable"), [(c, slice(a, b)) for c, (a, b) in enumerate(zip([0, *ends], ends)) if a < b]
 
 
-def _softmax(x: np.ndarray) -> np.ndarray:
+def _shares(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's exponentials, in place, and their sum."""
     np.exp(np.clip(x, -60, 60, out=x), out=x)
-    x /= (x @ np.ones(x.shape[1], x.dtype))[:, None]
+    return x, x @ np.ones(x.shape[1], x.dtype)
+
+
+def _softmax(x: np.ndarray) -> np.ndarray:
+    x, total = _shares(x)
+    x /= total[:, None]
     return x
 
 
-def _chosen(rows: np.ndarray, at: np.ndarray) -> np.ndarray:
-    return rows[np.arange(len(rows)), at]
+def _chosen(x: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """One value of each row's softmax."""
+    x, total = _shares(x)
+    return x[np.arange(len(x)), at] / total
 
 
 def word_counts(documents: DataFrame, text_col: str) -> DataFrame:
