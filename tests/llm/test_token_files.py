@@ -55,6 +55,20 @@ def test_empty_table(spark, scratch, definition):
     assert token_files.read(spark, f"{scratch}/ids").count() == 0
 
 
+def test_tasks_take_in_few_documents_at_once(spark, scratch, definition):
+    """Memory doesn't grow with the session's batch size.  A file has one piece per batch, with a line feed after it."""
+    before = spark.conf.get(token_files.BATCH_ROWS)
+    docs = spark.range(3000).selectExpr("id AS doc_id", "concat('made up text ', id) AS text")
+    token_files.write(docs, f"{scratch}/ids", definition)
+    dictionary = token_files.read_dictionary(spark, f"{scratch}/ids")
+    for name in glob.glob(f"{scratch}/ids/shards/part-*"):
+        with open(name, "rb") as file:
+            index = token_files.Shard(file, dictionary).index
+        ends = np.flatnonzero(index["at"][1:] != index["at"][:-1] + index["size"][:-1]) + 1
+        assert max(len(piece) for piece in np.split(index, ends)) <= token_files.ENCODE_DOCS
+    assert spark.conf.get(token_files.BATCH_ROWS) == before
+
+
 def test_single_documents_by_index(spark, scratch, sf001, definition):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     token_files.write(docs, f"{scratch}/ids", definition)
