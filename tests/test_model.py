@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from ticklake import schemas
+from ticklake import jobs, schemas
 from ticklake.operators import history
 from ticklake.plans import model as M
 from ticklake.plans import training
@@ -100,6 +100,19 @@ def test_training_rows_lie_in_a_partition_per_core(spark, monkeypatch):
     assert M.training_partitions(30_000_000, cores=12, most=8) == 8
 
 
+def test_scoring_frees_the_training_rows(spark, scratch, monkeypatch):
+    train, fits = training.train_and_publish, []
+
+    def short(stored, registry):
+        fits.append(train(stored, registry, M.GbtParams(max_iter=2)))
+        return fits[-1]
+
+    monkeypatch.setattr(training, "train_and_publish", short)
+    _stored(spark, 600).write.parquet(f"{scratch}/market_trades.parquet")
+    assert jobs.score_prices(spark, scratch).count() == 595
+    assert not fits[0].rows.storageLevel.useMemory
+
+
 def test_incomplete_version_is_not_loaded(spark, scratch):
     registry = M.ModelRegistry(spark, f"{scratch}/models")
     fit = training.train_and_publish(_stored(spark, 600), registry, M.GbtParams(max_iter=3))
