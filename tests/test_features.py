@@ -89,6 +89,34 @@ def test_hot_symbol_plan_equals_plain(spark, sf001):
     assert plain.exceptAll(blocked).count() == 0 and blocked.exceptAll(plain).count() == 0
 
 
+def test_blocks_of_uneven_series_equal_plain(spark):
+    """Made-up series: crowded and empty minutes, rows without a time or a symbol, and a short series."""
+    draw = np.random.default_rng(5)
+    rows = []
+    for symbol, n in (("A", 400), (None, 90), ("B", 7)):
+        minutes = np.cumsum(draw.choice([0, 0, 0, 0, 0, 0, 1, 1, 50], n))
+        rows += [(symbol, None if i < 12 else datetime(2024, 1, 1) + timedelta(minutes=int(m)), i, float(draw.integers(1, 99)), 1.0)
+                 for i, m in enumerate(minutes)]
+    series = spark.createDataFrame(rows, "symbol string, event_time timestamp, at int, price double, quantity double")
+    plain = FT.add_series_features(series, ("event_time", "at"))
+    for block_rows in (16, 40, 1000):
+        blocked = FT.add_series_features(series, ("event_time", "at"), skew_safe=True, block_rows=block_rows)
+        assert blocked.columns == plain.columns
+        assert plain.exceptAll(blocked).isEmpty() and blocked.exceptAll(plain).isEmpty()
+
+
+def test_hot_symbols_are_cut_without_sorting_them_for_a_join(spark):
+    series = spark.range(100).selectExpr(
+        "'A' AS symbol", "timestamp_seconds(id) AS event_time", "id AS at", "1D AS price", "1D AS quantity")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for large tables
+    try:
+        featured = FT.add_series_features(series, ("event_time", "at"), skew_safe=True)
+        assert "SortMergeJoin" not in featured._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_feature_table_row_law(spark):
     stored = spark.createDataFrame(_stored_rows([100 + (i % 7) for i in range(40)], "A") + _stored_rows([50 + i for i in range(8)], "B"), schemas.STORED_TRADE)
     counts = {r.symbol: r["count"] for r in history.feature_table(stored).groupBy("symbol").count().collect()}
